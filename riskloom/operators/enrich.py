@@ -52,15 +52,18 @@ def enrich(
     wh: Warehouse,
     scale: ScaleConfig = DEFAULT_SCALE,
     dedupe: bool = True,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Inner-join the fact to its four dimensions and keep the enriched columns.
 
     With ``dedupe=False`` replayed copies are kept; scoring removes them later
     inside its own per-user shuffle, where the copies already meet, instead of
-    paying for a separate shuffle on ``event_id``.
+    paying for a separate shuffle on ``event_id``. ``extra`` names more fact
+    columns to keep (for example ``ip_address``).
     """
     fact = wh.login_events.select(
-        "event_id", "user_id", "device_id", "location_id", "application_id", "event_timestamp", "login_status"
+        "event_id", "user_id", "device_id", "location_id", "application_id", "event_timestamp", "login_status",
+        *extra,
     )
     if dedupe:
         fact = distinct_events(fact)
@@ -81,7 +84,7 @@ def enrich(
         .join(locations, "location_id", "inner")
         .join(apps, "application_id", "inner")
     )
-    return joined.select(*ENRICHED_COLUMNS)
+    return joined.select(*ENRICHED_COLUMNS, *extra)
 
 
 def with_calendar(df: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ TS = "event_timestamp"
 SUCCESS_FIELDS = ("event_timestamp", "event_id", "location_id", "latitude", "longitude", "city")
 
 
-def _success_struct() -> Column:
-    return F.struct(*[F.col(c) for c in SUCCESS_FIELDS])
+def _success_struct(extra: tuple[str, ...] = ()) -> Column:
+    return F.struct(*[F.col(c) for c in SUCCESS_FIELDS + tuple(extra)])
 
 
 def plan_chunks(df: DataFrame, scale: ScaleConfig) -> tuple[DataFrame | None, int]:
@@ -115,7 +115,7 @@ def assign_chunks(df: DataFrame, hot: DataFrame | None) -> DataFrame:
     return joined.withColumn("chunk", chunk.cast("long")).drop("chunk_origin", "chunk_micros")
 
 
-def _context_rows(chunked: DataFrame, hot: DataFrame, rules: RuleConfig) -> DataFrame:
+def _context_rows(chunked: DataFrame, hot: DataFrame, rules: RuleConfig, extra: tuple[str, ...]) -> DataFrame:
     """Context rows for the chunks of hot accounts (see the module docstring)."""
     h = chunked.join(F.broadcast(hot.select("user_id")), "user_id", "left_semi")
     ok = is_status(rules.success_status)
@@ -124,7 +124,7 @@ def _context_rows(chunked: DataFrame, hot: DataFrame, rules: RuleConfig) -> Data
     # Carries for the lag and the previous success: per chunk, then the nearest earlier chunk.
     per_chunk = h.groupBy("user_id", "chunk").agg(
         F.max(F.struct(F.col(TS), F.col("event_id"))).alias("last_event"),
-        F.max(F.when(ok, _success_struct())).alias("last_success"),
+        F.max(F.when(ok, _success_struct(extra))).alias("last_success"),
     )
     by_chunk = Window.partitionBy("user_id").orderBy("chunk")
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -198,6 +198,8 @@ def with_history(
     events: DataFrame,
     rules: RuleConfig = DEFAULT_RULES,
     scale: ScaleConfig = DEFAULT_SCALE,
+    success_extra: tuple[str, ...] = (),
+    prepartitioned: bool = False,
 ) -> DataFrame:
     """Add every per-user history feature to enriched events.
 
@@ -206,6 +208,10 @@ def with_history(
     ``device_seen_before``, ``location_seen_before``, ``days_since_last_login``,
     ``failures_same_day`` and, on successes, ``prev_ts``, ``prev_location_id``,
     ``prev_lat``, ``prev_lon`` and ``prev_city`` (NULL on other statuses).
+    ``success_extra`` names more columns to carry from the previous success as
+    ``prev_<name>``. ``prepartitioned`` says the input is already hash-partitioned
+    by ``user_id`` (a table bucketed by user): when no account needs splitting,
+    the shuffle is then skipped.
     """
     hot, parts = plan_chunks(events, scale)
     chunked = assign_chunks(events, hot)
@@ -215,15 +221,18 @@ def with_history(
         chunked.withColumn("context", F.lit(None).cast("string"))
         .withColumn("event_date", event_date())
         .withColumn("lag_point", F.lit(True))
-        .withColumn("success_point", F.when(ok, _success_struct()))
+        .withColumn("success_point", F.when(ok, _success_struct(success_extra)))
         .withColumn("failure_weight", F.when(is_status(rules.failure_status), 1).otherwise(0).cast("long"))
     )
-    rows = real
-    if hot is not None:
-        rows = real.unionByName(_context_rows(chunked, hot, rules), allowMissingColumns=True)
-
     # The one shuffle. Copies of an event land in the same partition and are removed there.
-    rows = rows.repartition(parts, "user_id", "chunk").dropDuplicates(
+    if hot is not None:
+        rows = real.unionByName(_context_rows(chunked, hot, rules, success_extra), allowMissingColumns=True)
+        rows = rows.repartition(parts, "user_id", "chunk")
+    elif prepartitioned:
+        rows = real
+    else:
+        rows = real.repartition(parts, "user_id")
+    rows = rows.dropDuplicates(
         ["user_id", "chunk", "context", "event_id", "device_id", "location_id", "event_date"]
     )
 
@@ -255,4 +264,5 @@ def with_history(
         F.when(ok, prev.getField("latitude")).alias("prev_lat"),
         F.when(ok, prev.getField("longitude")).alias("prev_lon"),
         F.when(ok, prev.getField("city")).alias("prev_city"),
+        *[F.when(ok, prev.getField(c)).alias(f"prev_{c}") for c in success_extra],
     )

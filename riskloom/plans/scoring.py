@@ -34,7 +34,11 @@ def score_enriched(
     scale: ScaleConfig = DEFAULT_SCALE,
 ) -> DataFrame:
     """Score enriched events (copies of an event allowed) with all working columns kept."""
-    history = with_history(events, rules, scale)
+    return score_history(with_history(events, rules, scale), rules)
+
+
+def score_history(history: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Travel legs, rule points, composite score and tier on top of history features."""
     return with_risk_tier(with_composite_score(score_rules(with_travel(history, rules), rules)), rules)
 
 
