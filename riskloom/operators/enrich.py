@@ -38,9 +38,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     The check reads at most ``max_rows + 1`` rows. A larger table is returned
     unmarked, so Spark plans a shuffle join (with adaptive skew splitting).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_small({"t": df}, max_rows)["t"]
+
+
+def broadcast_small(tables: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
+    """Size-check several tables in one job; mark those with at most ``max_rows`` rows for broadcast.
+
+    Each table contributes the count of at most ``max_rows + 1`` of its rows,
+    so the check never reads more than that from any of them.
+    """
+    names = list(tables)
+    probes = [
+        tables[n].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, n in enumerate(names)
+    ]
+    probe = probes[0]
+    for p in probes[1:]:
+        probe = probe.unionByName(p)
+    sizes = {names[r["i"]]: r["n"] for r in probe.collect()}
+    return {n: (F.broadcast(df) if sizes[n] <= max_rows else df) for n, df in tables.items()}
 
 
 def distinct_events(fact: DataFrame) -> DataFrame:
@@ -67,23 +83,19 @@ def enrich(
     )
     if dedupe:
         fact = distinct_events(fact)
-    users = broadcast_if_small(wh.app_users.select("user_id", "username"), scale.broadcast_max_rows)
-    devices = broadcast_if_small(
-        wh.user_devices.select("device_id", "device_fingerprint"), scale.broadcast_max_rows
-    )
-    locations = broadcast_if_small(
-        wh.geo_locations.select("location_id", "city", "country", "latitude", "longitude"),
-        scale.broadcast_max_rows,
-    )
-    apps = broadcast_if_small(
-        wh.applications.select("application_id", "app_name", "sensitivity_level"), scale.broadcast_max_rows
-    )
-    joined = (
-        fact.join(users, "user_id", "inner")
-        .join(devices, "device_id", "inner")
-        .join(locations, "location_id", "inner")
-        .join(apps, "application_id", "inner")
-    )
+    # No hints: Spark broadcasts a dimension only when its size estimate is
+    # under the broadcast threshold, and adaptive execution re-checks the real
+    # size at runtime; larger dimensions are shuffle-joined, with skewed keys
+    # split by adaptive skew-join handling.
+    dims = {
+        "user_id": wh.app_users.select("user_id", "username"),
+        "device_id": wh.user_devices.select("device_id", "device_fingerprint"),
+        "location_id": wh.geo_locations.select("location_id", "city", "country", "latitude", "longitude"),
+        "application_id": wh.applications.select("application_id", "app_name", "sensitivity_level"),
+    }
+    joined = fact
+    for key, dim in dims.items():
+        joined = joined.join(dim, key, "inner")
     return joined.select(*ENRICHED_COLUMNS, *extra)
 
 

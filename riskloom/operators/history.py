@@ -232,23 +232,28 @@ def with_history(
         rows = real
     else:
         rows = real.repartition(parts, "user_id")
-    rows = rows.dropDuplicates(
-        ["user_id", "chunk", "context", "event_id", "device_id", "location_id", "event_date"]
-    )
-
-    ordered = Window.partitionBy("user_id", "chunk").orderBy(TS, "event_id")
+    # Copies of an event are identical rows, so a hash distinct removes them
+    # without sorting; context rows are distinct by construction.
+    rows = rows.distinct()
+
+    # History order is (event_timestamp, event_id). The date is a function of
+    # the timestamp, so ordering by (event_date, event_timestamp, event_id) is
+    # the same order, and it lets the per-day window reuse this window's sort.
+    # Context rows have no date and sort first; only the prev/success ones
+    # carry values for the lag and the previous success.
+    ordered = Window.partitionBy("user_id", "chunk").orderBy("event_date", TS, "event_id")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    per_day = Window.partitionBy("user_id", "chunk", "event_date")
     per_device = Window.partitionBy("user_id", "chunk", "device_id")
     per_location = Window.partitionBy("user_id", "chunk", "location_id")
-    per_day = Window.partitionBy("user_id", "chunk", "event_date")
 
     featured = rows.select(
         "*",
         F.last(F.when(F.col("lag_point"), F.col(TS)), ignorenulls=True).over(before).alias("prev_event_ts"),
         F.last("success_point", ignorenulls=True).over(before).alias("prev_success"),
+        F.sum("failure_weight").over(per_day).alias("failures_same_day"),
         F.min(TS).over(per_device).alias("device_first_ts"),
         F.min(TS).over(per_location).alias("location_first_ts"),
-        F.sum("failure_weight").over(per_day).alias("failures_same_day"),
     ).where(F.col("context").isNull())
 
     prev = F.col("prev_success")
