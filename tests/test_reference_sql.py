@@ -1,0 +1,64 @@
+"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from riskloom.plans import jobs
+from riskloom.plans import reference_sql as sql
+
+from .helpers import assert_same_rows, duck_over
+
+CASES = {
+    "risk_scores": (jobs.risk_scores_job, sql.RISK_SCORES_SQL),
+    "priority_queue": (jobs.priority_queue_job, sql.PRIORITY_QUEUE_SQL),
+    "risk_views_sql": (jobs.risk_views_sql, sql.PRIORITY_QUEUE_SQL),
+    "enriched_events": (jobs.enriched_events, sql.ENRICHED_EVENTS_SQL),
+    "login_calendar": (jobs.login_calendar, sql.LOGIN_CALENDAR_SQL),
+    "previous_success": (jobs.previous_success, sql.PREVIOUS_SUCCESS_SQL),
+    "travel_attached": (jobs.travel_attached, sql.TRAVEL_ATTACHED_SQL),
+    "risk_reasons": (jobs.risk_reasons, sql.RISK_REASONS_SQL),
+    "daily_priority_queue": (jobs.daily_priority_queue_job, sql.DAILY_PRIORITY_QUEUE_SQL),
+    "scores_for_period": (jobs.scores_for_period, sql.SCORES_FOR_PERIOD_SQL),
+    "tier_counts": (jobs.tier_counts, sql.TIER_COUNTS_SQL),
+    "rule_fire_counts": (jobs.rule_fire_counts, sql.RULE_FIRE_COUNTS_SQL),
+    "daily_risk_summary": (jobs.daily_risk_summary, sql.DAILY_RISK_SUMMARY_SQL),
+    "failure_bursts": (jobs.failure_bursts, sql.FAILURE_BURSTS_SQL),
+    "dormant_reactivations": (jobs.dormant_reactivations, sql.DORMANT_REACTIVATIONS_SQL),
+    "impossible_travel_routes": (jobs.impossible_travel_routes, sql.IMPOSSIBLE_TRAVEL_ROUTES_SQL),
+    "application_exposure": (jobs.application_exposure, sql.APPLICATION_EXPOSURE_SQL),
+    "rule_config_diff": (jobs.rule_config_diff, sql.RULE_CONFIG_DIFF_SQL),
+    "top_failing_accounts": (jobs.top_failing_accounts, sql.TOP_FAILING_ACCOUNTS_SQL),
+    "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
+    "allowlisted_travel": (jobs.allowlisted_travel, sql.ALLOWLISTED_TRAVEL_SQL),
+    "latest_verdicts": (jobs.latest_verdicts, sql.LATEST_VERDICTS_SQL),
+    "rule_precision_from_verdicts": (jobs.rule_precision_from_verdicts, sql.RULE_PRECISION_FROM_VERDICTS_SQL),
+    "constraint_audit": (jobs.constraint_audit, sql.CONSTRAINT_AUDIT_SQL),
+    "row_counts": (jobs.row_counts, sql.ROW_COUNTS_SQL),
+    "fact_quarantine": (jobs.fact_quarantine, sql.FACT_QUARANTINE_SQL),
+    "event_renumbering": (jobs.event_renumbering, sql.EVENT_RENUMBERING_SQL),
+    "daily_user_baseline": (jobs.daily_user_baseline, sql.DAILY_USER_BASELINE_SQL),
+    "scored_events_store": (jobs.scored_events_store, sql.SCORED_EVENTS_STORE_SQL),
+    "fact_layout_write": (jobs.fact_layout_write, sql.DISTINCT_FACT_SQL),
+    "silenced_accounts": (jobs.silenced_accounts, sql.SILENCED_ACCOUNTS_SQL),
+    "incident_overlay": (jobs.incident_overlay, sql.INCIDENT_OVERLAY_SQL),
+    "unfamiliar_locations": (jobs.unfamiliar_locations, sql.UNFAMILIAR_LOCATIONS_SQL),
+    "detection_report": (jobs.detection_report, sql.DETECTION_REPORT_SQL),
+    "incident_backtest": (jobs.incident_backtest, sql.INCIDENT_BACKTEST_SQL),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return path
+
+
+@pytest.mark.parametrize("name", list(CASES))
+def test_matches_reference_sql(spark, folder, name):
+    job, query = CASES[name]
+    got = job(spark, folder).toPandas()
+    want = duck_over(folder).execute(query).fetchdf()
+    assert_same_rows(got, want)
