@@ -200,6 +200,7 @@ def with_history(
     scale: ScaleConfig = DEFAULT_SCALE,
     success_extra: tuple[str, ...] = (),
     prepartitioned: bool = False,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add every per-user history feature to enriched events.
 
@@ -211,9 +212,11 @@ def with_history(
     ``success_extra`` names more columns to carry from the previous success as
     ``prev_<name>``. ``prepartitioned`` says the input is already hash-partitioned
     by ``user_id`` (a table bucketed by user): when no account needs splitting,
-    the shuffle is then skipped.
+    the shuffle is then skipped. ``sizing`` is an optional cheaper source of
+    ``(user_id, event_timestamp)`` covering at least these events (such as the raw
+    fact) from which chunk sizes are planned; any such source gives exact results.
     """
-    hot, parts = plan_chunks(events, scale)
+    hot, parts = plan_chunks((sizing if sizing is not None else events).select("user_id", TS), scale)
     chunked = assign_chunks(events, hot)
 
     ok = is_status(rules.success_status)

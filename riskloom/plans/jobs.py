@@ -47,7 +47,8 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return with_history(enrich(_wh(spark, folder), SCALE, dedupe=False), RULES, SCALE)
+    wh = _wh(spark, folder)
+    return with_history(enrich(wh, SCALE, dedupe=False), RULES, SCALE, sizing=wh.login_events)
 
 
 def _travel(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,8 +270,9 @@ def allowlisted_travel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vpn_aware_travel(spark: SparkSession, folder: str) -> DataFrame:
-    events = enrich(_wh(spark, folder), SCALE, dedupe=False, extra=("ip_address",))
-    history = with_history(events, RULES, SCALE, success_extra=("ip_address",))
+    wh = _wh(spark, folder)
+    events = enrich(wh, SCALE, dedupe=False, extra=("ip_address",))
+    history = with_history(events, RULES, SCALE, success_extra=("ip_address",), sizing=wh.login_events)
     scored = score_history(history, RULES)
     exits = load_side_table(spark, folder, "vpn_exit_nodes")
     return travel_exceptions.vpn_aware_travel(scored, exits, RULES, SCALE)

@@ -23,9 +23,14 @@ def scored_events(
     rules: RuleConfig = DEFAULT_RULES,
     scale: ScaleConfig = DEFAULT_SCALE,
 ) -> DataFrame:
-    """Every enriched event with all history, travel and rule columns (ids included)."""
+    """Every enriched event with all history, travel and rule columns (ids included).
+
+    Chunk sizes are planned from the raw fact's two key columns, which skips
+    the dimension joins in that planning pass.
+    """
     events = enrich(wh, scale, dedupe=False)
-    return score_enriched(events, rules, scale)
+    history = with_history(events, rules, scale, sizing=wh.login_events)
+    return score_history(history, rules)
 
 
 def score_enriched(
