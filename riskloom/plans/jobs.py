@@ -26,7 +26,7 @@ from riskloom.plans.scoring import register_views, risk_scores, score_enriched,
 from riskloom.plans.warehouse import refresh, write_fact_layout
 from riskloom.schemas import LOGIN_EVENTS
 from riskloom.sources import interchange
-from riskloom.sources.store import new_folder, publish, read_published
+from riskloom.sources.store import new_folder, publish, read_published, table_root
 from riskloom.sources.tables import Warehouse, load_side_table, load_warehouse
 
 RULES = DEFAULT_RULES
@@ -325,7 +325,7 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the fact into loadable and quarantined events, store both, report each event."""
     checked = quality.quarantine_events(_wh(spark, folder), SCALE)
-    root = new_folder(spark, "fact-quarantine")
+    root = table_root(spark, "fact-quarantine", folder)
     cols = [f.name for f in LOGIN_EVENTS.fields]
     publish(
         {
@@ -344,7 +344,7 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     The load stops before writing anything if a primary key, NOT NULL or
     foreign key check fails; the audit is returned either way.
     """
-    return refresh(spark, _wh(spark, folder), new_folder(spark, "warehouse"))
+    return refresh(spark, _wh(spark, folder), table_root(spark, "warehouse", folder))
 
 
 # --- stored tables ----------------------------------------------------------------
@@ -353,14 +353,14 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def scored_events_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store risk_scores partitioned by event date and read the table back."""
     scores = risk_scores_job(spark, folder).withColumn("event_date", event_date())
-    root = new_folder(spark, "scored-events")
+    root = table_root(spark, "scored-events", folder)
     publish({"risk_scores": scores}, root, {"risk_scores": ["event_date"]})
     return read_published(spark, root, "risk_scores", scores.schema)
 
 
 def daily_user_baseline(spark: SparkSession, folder: str) -> DataFrame:
     baseline = reports.daily_user_baseline(enriched_events(spark, folder), RULES)
-    root = new_folder(spark, "daily-baseline")
+    root = table_root(spark, "daily-baseline", folder)
     publish({"daily_user_baseline": baseline}, root, {"daily_user_baseline": ["event_date"]})
     stored = read_published(spark, root, "daily_user_baseline", baseline.schema)
     return stored.select("user_id", "event_date", "devices", "locations", "login_hours", "events", "failures")

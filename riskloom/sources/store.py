@@ -13,6 +13,7 @@ content atomically from their point of view.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -48,6 +49,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_work_dir(spark), f"{purpose}-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
 
 
+def table_root(spark: SparkSession, purpose: str, source: str) -> str:
+    """A stable folder for a stored table derived from ``source``.
+
+    Rerunning a job on the same source publishes a new version under the same
+    root, which replaces what readers see; older versions stay readable by
+    anyone still holding them.
+    """
+    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(shared_work_dir(spark), f"{purpose}-{digest}")
+
+
 def new_version() -> str:
     """Version names sort in creation order."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

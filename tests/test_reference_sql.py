@@ -45,6 +45,11 @@ CASES = {
     "unfamiliar_locations": (jobs.unfamiliar_locations, sql.UNFAMILIAR_LOCATIONS_SQL),
     "detection_report": (jobs.detection_report, sql.DETECTION_REPORT_SQL),
     "incident_backtest": (jobs.incident_backtest, sql.INCIDENT_BACKTEST_SQL),
+    "user_timeline": (jobs.user_timeline, sql.USER_TIMELINE_SQL),
+    "user_risk_profile": (jobs.user_risk_profile, sql.USER_RISK_PROFILE_SQL),
+    "user_device_inventory": (jobs.user_device_inventory, sql.USER_DEVICE_INVENTORY_SQL),
+    "vpn_aware_travel": (jobs.vpn_aware_travel, sql.VPN_AWARE_TRAVEL_SQL),
+    "verdict_weight_adjustment": (jobs.verdict_weight_adjustment, sql.VERDICT_WEIGHT_ADJUSTMENT_SQL),
 }
 
 
