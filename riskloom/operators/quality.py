@@ -117,11 +117,44 @@ def check_bounds(wh: Warehouse) -> DataFrame:
     return _union(frames)
 
 
+def _row_checks(table: str) -> list[tuple[str, str, Column]]:
+    """(check, column, violation condition) of every row-level check of a table."""
+    checks = [("not_null", c, F.col(c).isNull()) for t, c in REQUIRED_COLUMNS if t == table]
+    if table == "login_events":
+        checks += [
+            ("foreign_key", fk, F.col(fk).isNotNull() & F.col(f"{fk}_known").isNull()) for fk in FOREIGN_KEYS
+        ]
+    checks += [("bounds", c, F.char_length(F.col(c)) > n) for t, c, n in LENGTH_LIMITS if t == table]
+    checks += [
+        ("bounds", c, F.col(c).isNotNull() & ~fits_decimal_9_6(F.col(c))) for t, c in COORDINATE_COLUMNS if t == table
+    ]
+    return checks
+
+
 def constraint_audit(wh: Warehouse, scale: ScaleConfig = DEFAULT_SCALE) -> DataFrame:
-    """Every constraint check; Spark runs the branches as one job."""
-    return _union(
-        [check_primary_keys(wh), check_unique(wh), check_not_null(wh), check_foreign_keys(wh, scale), check_bounds(wh)]
-    )
+    """Every constraint check, with one aggregation per table for all row-level checks.
+
+    Key checks group by the key column alone, so only that column is
+    shuffled (after map-side counting). All row-level checks of a table (NOT
+    NULL, foreign keys, lengths, coordinates) are one global aggregation over a
+    single scan, which shuffles one partial row per task. Rows come out in the
+    order primary key, unique, not null, foreign key, bounds.
+    """
+    tables = wh.as_dict()
+    frames: dict[str, list[DataFrame]] = {k: [] for k in ("not_null", "foreign_key", "bounds")}
+    for table in PRIMARY_KEYS:
+        df = tables[table]
+        checks = _row_checks(table)
+        if not checks:
+            continue
+        if table == "login_events":
+            df = _known_key_flags(df.select(*{c for c in df.columns}), wh, scale)
+        wide = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(checks)])
+        for i, (check, column, _) in enumerate(checks):
+            frames[check].append(wide.select(*_row(table, check, column, F.col(f"_c{i}"))))
+    ordered = [check_primary_keys(wh), check_unique(wh)]
+    ordered += [f for k in ("not_null", "foreign_key", "bounds") for f in frames[k]]
+    return _union(ordered)
 
 
 def row_counts(wh: Warehouse) -> DataFrame:
