@@ -2,9 +2,12 @@
 
 A window ordered over the whole table would sort every row in one task. Here
 rows are grouped into buckets that follow the global order (for example
-``(user_id, chunk)``), buckets are counted, and each bucket's starting offset
-is a running sum over the small bucket table. Rows are then numbered inside
-their bucket and shifted by the offset.
+``(user_id, chunk)``), and buckets are counted. Each bucket's starting offset is
+a running sum over the bucket counts, computed on two levels so that no step
+sees more than a bounded number of rows: buckets are grouped into at most
+``super_buckets`` ranges by approximate quantiles of a numeric bucket key, a
+running sum over the ranges gives each range's offset, and a running sum inside
+each range gives the bucket's offset. Rows are then numbered inside their bucket.
 """
 
 from __future__ import annotations
@@ -19,18 +22,38 @@ def dense_numbers(
     order_keys: list[Column],
     name: str,
     start: int | Column = 1,
+    range_index: int = 0,
+    super_buckets: int = 1024,
 ) -> DataFrame:
     """Add column ``name`` numbering rows ``start, start+1, ...`` in ``bucket_keys + order_keys`` order.
 
     ``bucket_keys`` must be non-NULL sort keys whose order agrees with the
     global order; ``order_keys`` order rows within a bucket and must make the
-    order total.
+    order total. ``bucket_keys[range_index]`` must be numeric; the keys before
+    it must have few distinct values (flags such as "user is NULL").
     """
     keyed = df.select("*", *[k.alias(f"_b{i}") for i, k in enumerate(bucket_keys)])
     bcols = [f"_b{i}" for i in range(len(bucket_keys))]
     counts = keyed.groupBy(*bcols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bcols, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+
+    # Range boundaries of the numeric key: a bounded list, taken from the bucket table.
+    probs = [i / super_buckets for i in range(1, super_buckets)]
+    bounds = sorted(set(counts.approxQuantile(bcols[range_index], probs, 1.0 / super_buckets))) if probs else []
+    bound_array = F.array(*[F.lit(b).cast("double") for b in bounds]) if bounds else F.array().cast("array<double>")
+    key = F.col(bcols[range_index]).cast("double")
+    position = F.size(F.filter(bound_array, lambda b: b <= key))
+    scols = bcols[:range_index] + ["_pos"]
+    counts = counts.withColumn("_pos", position)
+
+    ranges = counts.groupBy(*scols).agg(F.sum("_n").alias("_range_n"))
+    before_range = Window.orderBy(*scols).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*scols, F.coalesce(F.sum("_range_n").over(before_range), F.lit(0)).alias("_range_off"))
+
+    before_bucket = Window.partitionBy(*scols).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.join(ranges, scols).select(
+        *bcols, (F.col("_range_off") + F.coalesce(F.sum("_n").over(before_bucket), F.lit(0))).alias("_offset")
+    )
+
     within = Window.partitionBy(*bcols).orderBy(*order_keys)
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = keyed.join(offsets, bcols).withColumn(

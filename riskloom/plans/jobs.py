@@ -375,7 +375,7 @@ def event_renumbering(spark: SparkSession, folder: str) -> DataFrame:
     """Number distinct events 1..N by (user_id nulls last, event_timestamp, event_id).
 
     Buckets follow the same per-user time chunks as scoring, so no task sorts
-    more than one chunk of events.
+    more than one chunk of events, and bucket offsets are summed in two levels.
     """
     events = (
         _wh(spark, folder)
@@ -384,12 +384,13 @@ def event_renumbering(spark: SparkSession, folder: str) -> DataFrame:
     )
     hot, _ = plan_chunks(events, SCALE)
     chunked = assign_chunks(events, hot)
-    null_user = F.col("user_id").isNull()
+    null_user = F.col("user_id").isNull().cast("int")
     numbered = dense_numbers(
         chunked,
         [null_user, F.coalesce(F.col("user_id"), F.lit(0)), F.col("chunk")],
         [F.col("event_timestamp"), F.col("event_id")],
         "new_event_id",
+        range_index=1,
     )
     return numbered.select("event_id", "user_id", "event_timestamp", "new_event_id")
 
