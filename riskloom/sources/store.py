@@ -77,10 +77,12 @@ def publish(
     version = new_version()
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
-            writer = writer.partitionBy(*cols)
+            # Rebalance before a partitioned write: few, evenly sized files per partition.
+            writer = df.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols)
+        else:
+            writer = df.write.mode("errorifexists")
         writer.parquet(os.path.join(root, f"v={version}", name))
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(os.path.join(root, MANIFEST))
     return version
