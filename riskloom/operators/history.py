@@ -220,12 +220,14 @@ def with_history(
     chunked = assign_chunks(events, hot)
 
     ok = is_status(rules.success_status)
-    real = (
-        chunked.withColumn("context", F.lit(None).cast("string"))
-        .withColumn("event_date", event_date())
-        .withColumn("lag_point", F.lit(True))
-        .withColumn("success_point", F.when(ok, _success_struct(success_extra)))
-        .withColumn("failure_weight", F.when(is_status(rules.failure_status), 1).otherwise(0).cast("long"))
+    real = chunked.withColumns(
+        {
+            "context": F.lit(None).cast("string"),
+            "event_date": event_date(),
+            "lag_point": F.lit(True),
+            "success_point": F.when(ok, _success_struct(success_extra)),
+            "failure_weight": F.when(is_status(rules.failure_status), 1).otherwise(0).cast("long"),
+        }
     )
     # The one shuffle. Copies of an event land in the same partition and are removed there.
     if hot is not None:

@@ -44,7 +44,13 @@ def flag_impossible_travel(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) ->
 
 def with_travel(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Add the travel columns to history rows (which carry ``prev_*`` on successes only)."""
-    return flag_impossible_travel(with_leg_hours(with_leg_distance(df)), rules)
+    legs = df.withColumns(
+        {
+            "distance_km": haversine_km("prev_lat", "prev_lon", "latitude", "longitude"),
+            "hours_since_prev": hours_between("prev_ts", "event_timestamp"),
+        }
+    )
+    return flag_impossible_travel(legs, rules)
 
 
 def attach_travel(events: DataFrame, legs: DataFrame) -> DataFrame:
