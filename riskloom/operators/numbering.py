@@ -60,3 +60,27 @@ def dense_numbers(
         name, (F.row_number().over(within) + F.col("_offset") - 1 + start_col).cast("long")
     )
     return numbered.drop(*bcols, "_offset")
+
+
+def renumber_events(fact: DataFrame, scale=None) -> DataFrame:
+    """Number distinct events 1..N by (user_id nulls last, event_timestamp, event_id).
+
+    Buckets follow the same per-user time chunks as scoring, so no task sorts
+    more than one chunk of events, and bucket offsets are summed in two levels.
+    """
+    from riskloom.config import DEFAULT_SCALE
+    from riskloom.operators.history import assign_chunks, plan_chunks
+
+    scale = scale or DEFAULT_SCALE
+    events = fact.select("event_id", "user_id", "event_timestamp").dropDuplicates(["event_id"])
+    hot, _ = plan_chunks(events, scale)
+    chunked = assign_chunks(events, hot)
+    null_user = F.col("user_id").isNull().cast("int")
+    numbered = dense_numbers(
+        chunked,
+        [null_user, F.coalesce(F.col("user_id"), F.lit(0)), F.col("chunk")],
+        [F.col("event_timestamp"), F.col("event_id")],
+        "new_event_id",
+        range_index=1,
+    )
+    return numbered.select("event_id", "user_id", "event_timestamp", "new_event_id")

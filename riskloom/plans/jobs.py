@@ -17,8 +17,8 @@ from riskloom.config import DEFAULT_RULES, DEFAULT_SCALE
 from riskloom.functions.columns import event_date, location_label
 from riskloom.operators import backtest, feedback, quality, reports, travel_exceptions
 from riskloom.operators.enrich import enrich, successful, with_calendar
-from riskloom.operators.history import plan_chunks, assign_chunks, with_history
-from riskloom.operators.numbering import dense_numbers
+from riskloom.operators.history import with_history
+from riskloom.operators.numbering import renumber_events
 from riskloom.operators.queue import daily_priority_queue, priority_queue, reasons_column, top_events, with_priority_rank
 from riskloom.operators.rules import SCORE_COLUMNS
 from riskloom.operators.travel import with_travel
@@ -372,27 +372,8 @@ def fact_layout_write(spark: SparkSession, folder: str, buckets: int = 16) -> Da
 
 
 def event_renumbering(spark: SparkSession, folder: str) -> DataFrame:
-    """Number distinct events 1..N by (user_id nulls last, event_timestamp, event_id).
-
-    Buckets follow the same per-user time chunks as scoring, so no task sorts
-    more than one chunk of events, and bucket offsets are summed in two levels.
-    """
-    events = (
-        _wh(spark, folder)
-        .login_events.select("event_id", "user_id", "event_timestamp")
-        .dropDuplicates(["event_id"])
-    )
-    hot, _ = plan_chunks(events, SCALE)
-    chunked = assign_chunks(events, hot)
-    null_user = F.col("user_id").isNull().cast("int")
-    numbered = dense_numbers(
-        chunked,
-        [null_user, F.coalesce(F.col("user_id"), F.lit(0)), F.col("chunk")],
-        [F.col("event_timestamp"), F.col("event_id")],
-        "new_event_id",
-        range_index=1,
-    )
-    return numbered.select("event_id", "user_id", "event_timestamp", "new_event_id")
+    """Number distinct events 1..N by (user_id nulls last, event_timestamp, event_id)."""
+    return renumber_events(_wh(spark, folder).login_events, SCALE)
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,3 +67,17 @@ def test_matches_reference_sql(spark, folder, name):
     got = job(spark, folder).toPandas()
     want = duck_over(folder).execute(query).fetchdf()
     assert_same_rows(got, want)
+
+
+def test_split_accounts_keep_late_arrivals_and_numbering(spark, small_dir):
+    """The chunked forms of late arrivals and renumbering, with every busy account split."""
+    from riskloom.config import ScaleConfig
+    from riskloom.operators.numbering import renumber_events
+    from riskloom.operators.reports import late_arrivals
+    from riskloom.sources.tables import load_warehouse
+
+    fact = load_warehouse(spark, small_dir).login_events
+    con = duck_over(small_dir)
+    tiny = ScaleConfig(chunk_rows=15)
+    assert_same_rows(late_arrivals(fact, tiny).toPandas(), con.execute(sql.LATE_ARRIVALS_SQL).fetchdf())
+    assert_same_rows(renumber_events(fact, tiny).toPandas(), con.execute(sql.EVENT_RENUMBERING_SQL).fetchdf())
