@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SCALE, ScaleConfig
-from riskloom.operators.enrich import broadcast_if_small
+from riskloom.operators.enrich import broadcast_small
 from riskloom.schemas import (
     COORDINATE_COLUMNS,
     FOREIGN_KEYS,
@@ -78,10 +78,15 @@ def check_not_null(wh: Warehouse) -> DataFrame:
 def _known_key_flags(fact: DataFrame, wh: Warehouse, scale: ScaleConfig) -> DataFrame:
     """The fact with ``<fk>_known`` flags from left joins to each dimension's key set."""
     tables = wh.as_dict()
+    key_sets = {
+        fk: tables[dim].select(F.col(key).alias(fk)).where(F.col(fk).isNotNull()).distinct().withColumn(
+            f"{fk}_known", F.lit(True)
+        )
+        for fk, (dim, key) in FOREIGN_KEYS.items()
+    }
+    # One size probe for all four key sets; each is broadcast only if it is provably small.
     out = fact
-    for fk, (dim, key) in FOREIGN_KEYS.items():
-        keys = tables[dim].select(F.col(key).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-        keys = broadcast_if_small(keys.withColumn(f"{fk}_known", F.lit(True)), scale.broadcast_max_rows)
+    for fk, keys in broadcast_small(key_sets, scale.broadcast_max_rows).items():
         out = out.join(keys, fk, "left")
     return out
 
