@@ -22,7 +22,7 @@ from riskloom.operators.numbering import renumber_events
 from riskloom.operators.queue import daily_priority_queue, priority_queue, reasons_column, top_events, with_priority_rank
 from riskloom.operators.rules import SCORE_COLUMNS
 from riskloom.operators.travel import with_travel
-from riskloom.plans.scoring import register_views, risk_scores, score_enriched, score_history, scored_events
+from riskloom.plans.scoring import period_scores, register_views, risk_scores, score_enriched, score_history, scored_events
 from riskloom.plans.warehouse import refresh, write_fact_layout
 from riskloom.schemas import LOGIN_EVENTS
 from riskloom.sources import interchange
@@ -184,7 +184,7 @@ def daily_priority_queue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores_for_period(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.scores_for_period(risk_scores_job(spark, folder), PERIOD_START, PERIOD_END)
+    return period_scores(_wh(spark, folder), PERIOD_START, PERIOD_END, RULES, SCALE)
 
 
 def user_timeline(spark: SparkSession, folder: str, user_id: int = KIOSK_USER_ID) -> DataFrame:

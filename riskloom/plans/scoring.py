@@ -7,12 +7,16 @@ rules and a projection. Nothing leaves the JVM.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, DEFAULT_SCALE, RuleConfig, ScaleConfig
 from riskloom.operators.enrich import enrich
 from riskloom.operators.history import with_history
 from riskloom.operators.queue import priority_queue
+from riskloom.operators.reports import scores_for_period
 from riskloom.operators.rules import score_columns, score_rules, with_composite_score, with_risk_tier
 from riskloom.operators.travel import with_travel
 from riskloom.sources.tables import Warehouse
@@ -74,3 +78,25 @@ def register_views(spark: SparkSession, wh: Warehouse, k: int = 20) -> None:
     """
     risk_scores(wh).createOrReplaceTempView("risk_scores")
     priority_queue(spark.table("risk_scores"), k).createOrReplaceTempView("priority_queue")
+
+
+def period_scores(
+    wh: Warehouse,
+    start: str,
+    end: str,
+    rules: RuleConfig = DEFAULT_RULES,
+    scale: ScaleConfig = DEFAULT_SCALE,
+) -> DataFrame:
+    """risk_scores rows with ``start <= event_timestamp < end``, judged on full history.
+
+    History before ``start`` is needed, so the input is not cut there. Every
+    feature looks back in time except same-day failures, which never cross
+    midnight; events from the first midnight at or after ``end`` on cannot
+    change a row inside the period. That bound is applied to the fact before
+    scoring, so the scan can skip later data.
+    """
+    end_ts = datetime.fromisoformat(end)
+    cutoff = end_ts if end_ts.time() == time(0) else datetime.combine(end_ts.date() + timedelta(days=1), time(0))
+    ts = F.col("event_timestamp")
+    bounded = wh.with_fact(wh.login_events.where(ts < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")))
+    return scores_for_period(risk_scores(bounded, rules, scale), start, end)

@@ -71,3 +71,10 @@ def test_bucketed_layout_scores_without_a_shuffle(spark, wh):
     cols = ["event_id", "composite_score", "days_since_last_login", "failures_same_day"]
     assert rows(scored.select(*cols).toPandas()) == rows(plain.select(*cols).toPandas())
     assert os.path.isdir(stored.inputFiles()[0].replace("file:", "").rsplit("/", 1)[0])
+
+
+def test_period_scores_push_the_end_bound_to_the_scan(wh):
+    from riskloom.plans.scoring import period_scores
+
+    plan = plan_of(period_scores(wh, "2026-03-01 00:00:00", "2026-04-01 00:00:00"))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(event_timestamp", plan), plan
