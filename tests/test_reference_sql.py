@@ -36,6 +36,7 @@ CASES = {
     "constraint_audit": (jobs.constraint_audit, sql.CONSTRAINT_AUDIT_SQL),
     "row_counts": (jobs.row_counts, sql.ROW_COUNTS_SQL),
     "fact_quarantine": (jobs.fact_quarantine, sql.FACT_QUARANTINE_SQL),
+    "warehouse_refresh": (jobs.warehouse_refresh, sql.WAREHOUSE_REFRESH_SQL),
     "event_renumbering": (jobs.event_renumbering, sql.EVENT_RENUMBERING_SQL),
     "daily_user_baseline": (jobs.daily_user_baseline, sql.DAILY_USER_BASELINE_SQL),
     "scored_events_store": (jobs.scored_events_store, sql.SCORED_EVENTS_STORE_SQL),
