@@ -54,13 +54,10 @@ class ScaleConfig:
     """How scoring splits very busy accounts across tasks.
 
     An account with more than ``chunk_rows`` events is cut into time chunks of
-    roughly that many events, so no single task holds a whole hot account. At
-    most ``max_hot_users`` of the busiest accounts are split; the rest are
-    scored as single chunks, which is exact, only less balanced.
+    roughly that many events, so no single task holds a whole hot account.
     """
 
     chunk_rows: int = 2_000_000
-    max_hot_users: int = 10_000
     # The history shuffle gets at least one partition per this many events.
     rows_per_partition: int = 4_000_000
     # Dimensions at most this many rows are broadcast; larger ones are shuffle-joined.

@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, DEFAULT_SCALE, RuleConfig, ScaleConfig
 from riskloom.functions.columns import days_between, event_date, is_status, micros_between
+from riskloom.sources.store import new_folder
 
 TS = "event_timestamp"
 SUCCESS_FIELDS = ("event_timestamp", "event_id", "location_id", "latitude", "longitude", "city")
@@ -54,10 +55,10 @@ def _success_struct(extra: tuple[str, ...] = ()) -> Column:
 def plan_chunks(df: DataFrame, scale: ScaleConfig) -> tuple[DataFrame | None, int]:
     """Find the accounts to split and size the shuffle.
 
-    Runs one aggregation over ``(user_id, event_timestamp)``. Returns a small
-    DataFrame ``(user_id, chunk_origin, chunk_micros)`` of hot accounts (at most
-    ``max_hot_users`` rows, or None when no account is hot) and the number of
-    shuffle partitions to use for the history shuffle.
+    Runs one aggregation over ``(user_id, event_timestamp)`` and stores the accounts
+    to split, however many there are, as ``(user_id, chunk_origin, chunk_micros)``; only
+    two totals reach the driver. Returns that table, or None when no account is hot, and
+    the number of partitions to use for the history shuffle.
     """
     spark: SparkSession = df.sparkSession
     stats = df.groupBy("user_id").agg(
@@ -65,38 +66,17 @@ def plan_chunks(df: DataFrame, scale: ScaleConfig) -> tuple[DataFrame | None, in
         F.min(TS).alias("lo"),
         F.max(TS).alias("hi"),
     )
-    hot = (
-        stats.where((F.col("n") > scale.chunk_rows) & F.col("user_id").isNotNull())
-        .orderBy(F.desc("n"), "user_id")
-        .limit(scale.max_hot_users)
-        .select(F.lit("hot").alias("kind"), "user_id", "n", "lo", "hi")
-    )
-    total = stats.agg(F.sum("n").alias("n")).select(
-        F.lit("total").alias("kind"),
-        F.lit(None).cast("long").alias("user_id"),
-        "n",
-        F.lit(None).cast("timestamp_ntz").alias("lo"),
-        F.lit(None).cast("timestamp_ntz").alias("hi"),
-    )
-    rows = hot.unionByName(total).collect()
-    total_rows = sum((r["n"] or 0) for r in rows if r["kind"] == "total")
+    is_hot = (F.col("n") > scale.chunk_rows) & F.col("user_id").isNotNull()
+    totals = stats.agg(F.sum("n").alias("rows"), F.count_if(is_hot).alias("hot")).first()
     default_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(default_parts, math.ceil(total_rows / max(scale.rows_per_partition, 1)))
-
-    hot_rows = []
-    for r in rows:
-        if r["kind"] != "hot":
-            continue
-        n_chunks = math.ceil(r["n"] / scale.chunk_rows)
-        span = int((r["hi"] - r["lo"]).total_seconds() * 1_000_000)
-        width = span // n_chunks + 1
-        hot_rows.append((r["user_id"], r["lo"], width))
-    if not hot_rows:
+    parts = max(default_parts, math.ceil((totals["rows"] or 0) / max(scale.rows_per_partition, 1)))
+    if not totals["hot"]:
         return None, parts
-    hot_df = spark.createDataFrame(
-        hot_rows, "user_id bigint, chunk_origin timestamp_ntz, chunk_micros bigint"
-    )
-    return hot_df, parts
+    chunks = F.ceil(F.col("n") / F.lit(scale.chunk_rows))
+    width = (F.floor(micros_between("lo", "hi") / chunks) + 1).cast("long")
+    path = new_folder(spark, "split-accounts")
+    stats.where(is_hot).select("user_id", F.col("lo").alias("chunk_origin"), width.alias("chunk_micros")).write.parquet(path)
+    return spark.read.schema("user_id bigint, chunk_origin timestamp_ntz, chunk_micros bigint").parquet(path), parts
 
 
 def assign_chunks(df: DataFrame, hot: DataFrame | None) -> DataFrame:
@@ -107,7 +87,7 @@ def assign_chunks(df: DataFrame, hot: DataFrame | None) -> DataFrame:
     """
     if hot is None:
         return df.withColumn("chunk", F.lit(0).cast("long"))
-    joined = df.join(F.broadcast(hot), "user_id", "left")
+    joined = df.join(hot, "user_id", "left")
     chunk = F.when(
         F.col("chunk_micros").isNotNull(),
         F.floor(micros_between("chunk_origin", TS) / F.col("chunk_micros")),
@@ -117,7 +97,7 @@ def assign_chunks(df: DataFrame, hot: DataFrame | None) -> DataFrame:
 
 def _context_rows(chunked: DataFrame, hot: DataFrame, rules: RuleConfig, extra: tuple[str, ...]) -> DataFrame:
     """Context rows for the chunks of hot accounts (see the module docstring)."""
-    h = chunked.join(F.broadcast(hot.select("user_id")), "user_id", "left_semi")
+    h = chunked.join(hot.select("user_id"), "user_id", "left_semi")
     ok = is_status(rules.success_status)
     failed = is_status(rules.failure_status)
 

@@ -63,16 +63,27 @@ def check_unique(wh: Warehouse) -> DataFrame:
     return _union([_repeated_rows(tables[t], t, c, "unique", nulls_violate=False) for t, c in UNIQUE_COLUMNS])
 
 
+def _count_violations(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """Count every (check, column, condition) of a table in one scan.
+
+    The counts form one row, which is then unfolded. Selecting each count on its own
+    instead would give every check a pruned aggregation, and a scan, of its own.
+    """
+    counted = df.agg(F.array(*[F.count_if(condition) for _, _, condition in checks]).alias("counts"))
+    named = [
+        F.struct(*_row(table, check, column, F.col("counts")[i])) for i, (check, column, _) in enumerate(checks)
+    ]
+    return counted.select(F.explode(F.array(*named)).alias("r")).select("r.*")
+
+
+def _tables_with(checks_of) -> dict[str, list[tuple[str, str, Column]]]:
+    return {t: checks for t in PRIMARY_KEYS if (checks := checks_of(t))}
+
+
 def check_not_null(wh: Warehouse) -> DataFrame:
     """NULLs in required columns; empty strings are values. One aggregation per table."""
     tables = wh.as_dict()
-    frames = []
-    for table in dict.fromkeys(t for t, _ in REQUIRED_COLUMNS):
-        cols = [c for t, c in REQUIRED_COLUMNS if t == table]
-        wide = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            frames.append(wide.select(*_row(table, "not_null", c, F.col(c))))
-    return _union(frames)
+    return _union([_count_violations(tables[t], t, c) for t, c in _tables_with(_not_null_checks).items()])
 
 
 def _known_key_flags(fact: DataFrame, wh: Warehouse, scale: ScaleConfig) -> DataFrame:
@@ -94,10 +105,7 @@ def _known_key_flags(fact: DataFrame, wh: Warehouse, scale: ScaleConfig) -> Data
 def check_foreign_keys(wh: Warehouse, scale: ScaleConfig = DEFAULT_SCALE) -> DataFrame:
     """Fact rows whose non-NULL reference has no dimension row; one pass over the fact."""
     flagged = _known_key_flags(wh.login_events.select(*FOREIGN_KEYS), wh, scale)
-    wide = flagged.agg(
-        *[F.count_if(F.col(fk).isNotNull() & F.col(f"{fk}_known").isNull()).alias(fk) for fk in FOREIGN_KEYS]
-    )
-    return _union([wide.select(*_row("login_events", "foreign_key", fk, F.col(fk))) for fk in FOREIGN_KEYS])
+    return _count_violations(flagged, "login_events", _foreign_key_checks("login_events"))
 
 
 def fits_decimal_9_6(c: Column) -> Column:
@@ -109,31 +117,28 @@ def fits_decimal_9_6(c: Column) -> Column:
 def check_bounds(wh: Warehouse) -> DataFrame:
     """Over-long strings (Unicode code points, untrimmed) and coordinates that overflow (9,6)."""
     tables = wh.as_dict()
-    frames = []
-    for table in dict.fromkeys([t for t, _, _ in LENGTH_LIMITS] + [t for t, _ in COORDINATE_COLUMNS]):
-        checks = [(c, F.count_if(F.char_length(F.col(c)) > n)) for t, c, n in LENGTH_LIMITS if t == table]
-        checks += [
-            (c, F.count_if(F.col(c).isNotNull() & ~fits_decimal_9_6(F.col(c))))
-            for t, c in COORDINATE_COLUMNS
-            if t == table
-        ]
-        wide = tables[table].agg(*[expr.alias(c) for c, expr in checks])
-        frames += [wide.select(*_row(table, "bounds", c, F.col(c))) for c, _ in checks]
-    return _union(frames)
+    return _union([_count_violations(tables[t], t, c) for t, c in _tables_with(_bounds_checks).items()])
 
 
-def _row_checks(table: str) -> list[tuple[str, str, Column]]:
-    """(check, column, violation condition) of every row-level check of a table."""
-    checks = [("not_null", c, F.col(c).isNull()) for t, c in REQUIRED_COLUMNS if t == table]
-    if table == "login_events":
-        checks += [
-            ("foreign_key", fk, F.col(fk).isNotNull() & F.col(f"{fk}_known").isNull()) for fk in FOREIGN_KEYS
-        ]
-    checks += [("bounds", c, F.char_length(F.col(c)) > n) for t, c, n in LENGTH_LIMITS if t == table]
-    checks += [
+def _not_null_checks(table: str) -> list[tuple[str, str, Column]]:
+    return [("not_null", c, F.col(c).isNull()) for t, c in REQUIRED_COLUMNS if t == table]
+
+
+def _foreign_key_checks(table: str) -> list[tuple[str, str, Column]]:
+    if table != "login_events":
+        return []
+    return [("foreign_key", fk, F.col(fk).isNotNull() & F.col(f"{fk}_known").isNull()) for fk in FOREIGN_KEYS]
+
+
+def _bounds_checks(table: str) -> list[tuple[str, str, Column]]:
+    return [("bounds", c, F.char_length(F.col(c)) > n) for t, c, n in LENGTH_LIMITS if t == table] + [
         ("bounds", c, F.col(c).isNotNull() & ~fits_decimal_9_6(F.col(c))) for t, c in COORDINATE_COLUMNS if t == table
     ]
-    return checks
+
+
+def _row_checks(table: str) -> list[tuple[str, str, Column]]:
+    """(check, column, violation condition) of every row-level check of a table."""
+    return _not_null_checks(table) + _foreign_key_checks(table) + _bounds_checks(table)
 
 
 def constraint_audit(wh: Warehouse, scale: ScaleConfig = DEFAULT_SCALE) -> DataFrame:
@@ -142,24 +147,15 @@ def constraint_audit(wh: Warehouse, scale: ScaleConfig = DEFAULT_SCALE) -> DataF
     Key checks group by the key column alone, so only that column is
     shuffled (after map-side counting). All row-level checks of a table (NOT
     NULL, foreign keys, lengths, coordinates) are one global aggregation over a
-    single scan, which shuffles one partial row per task. Rows come out in the
-    order primary key, unique, not null, foreign key, bounds.
+    single scan, which shuffles one partial row per task.
     """
-    tables = wh.as_dict()
-    frames: dict[str, list[DataFrame]] = {k: [] for k in ("not_null", "foreign_key", "bounds")}
-    for table in PRIMARY_KEYS:
-        df = tables[table]
-        checks = _row_checks(table)
-        if not checks:
-            continue
+    frames = [check_primary_keys(wh), check_unique(wh)]
+    for table, checks in _tables_with(_row_checks).items():
+        df = wh.as_dict()[table]
         if table == "login_events":
-            df = _known_key_flags(df.select(*{c for c in df.columns}), wh, scale)
-        wide = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(checks)])
-        for i, (check, column, _) in enumerate(checks):
-            frames[check].append(wide.select(*_row(table, check, column, F.col(f"_c{i}"))))
-    ordered = [check_primary_keys(wh), check_unique(wh)]
-    ordered += [f for k in ("not_null", "foreign_key", "bounds") for f in frames[k]]
-    return _union(ordered)
+            df = _known_key_flags(df, wh, scale)
+        frames.append(_count_violations(df, table, checks))
+    return _union(frames)
 
 
 def row_counts(wh: Warehouse) -> DataFrame:

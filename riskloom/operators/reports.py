@@ -155,7 +155,7 @@ def rule_config_diff(travel: DataFrame, default: RuleConfig, alternative: RuleCo
 
 def user_device_inventory(enriched: DataFrame, rules: RuleConfig) -> DataFrame:
     """Every device each account used: first and last use, events and failures."""
-    return enriched.groupBy("user_id", "device_id", "device_fingerprint").agg(
+    return enriched.groupBy("user_id", "device_id").agg(
         F.min("event_timestamp").alias("first_used_at"),
         F.max("event_timestamp").alias("last_used_at"),
         F.count(F.lit(1)).alias("events"),
@@ -165,12 +165,11 @@ def user_device_inventory(enriched: DataFrame, rules: RuleConfig) -> DataFrame:
 
 def user_risk_profile(scored: DataFrame) -> DataFrame:
     """Each account's risk over its whole history."""
-    return scored.groupBy("user_id", "username").agg(
+    return scored.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("composite_score").alias("max_score"),
         F.avg("composite_score").alias("mean_score"),
         F.count_if(F.col("risk_tier") == "CRITICAL").cast("long").alias("critical_events"),
-        F.count_if(F.col("risk_tier").isin("HIGH", "CRITICAL")).cast("long").alias("high_or_critical"),
         F.max("event_timestamp").alias("last_event_at"),
     )
 

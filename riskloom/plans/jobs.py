@@ -195,7 +195,7 @@ def user_timeline(spark: SparkSession, folder: str, user_id: int = KIOSK_USER_ID
     """
     events = enrich(_wh(spark, folder), SCALE, dedupe=False).where(F.col("user_id") == user_id)
     scored = score_enriched(events, RULES, SCALE)
-    return scored.select(*SCORE_COLUMNS, reasons_column().alias("reasons")).orderBy("event_timestamp", "event_id")
+    return scored.select(*SCORE_COLUMNS).orderBy("event_timestamp", "event_id")
 
 
 # --- reports ---------------------------------------------------------------------
@@ -339,11 +339,7 @@ def fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the five tables, publish them together, and report row counts.
-
-    The load stops before writing anything if a primary key, NOT NULL or
-    foreign key check fails; the audit is returned either way.
-    """
+    """Validate the five tables, publish them together or not at all, and report on each."""
     return refresh(spark, _wh(spark, folder), table_root(spark, "warehouse", folder))
 
 

@@ -73,8 +73,9 @@ def priority_queue_of(
 def register_views(spark: SparkSession, wh: Warehouse, k: int = 20) -> None:
     """Expose ``risk_scores`` and ``priority_queue`` to SQL, replacing earlier views.
 
-    Temp views store a plan over the given tables, so each SQL read rescans the
-    inputs and reflects rows added since registration.
+    Temp views store a plan over the given tables, and each SQL read scans them
+    again. Files added to an input folder since registration appear after
+    ``spark.catalog.refreshByPath`` on that folder, or after registering again.
     """
     risk_scores(wh).createOrReplaceTempView("risk_scores")
     priority_queue(spark.table("risk_scores"), k).createOrReplaceTempView("priority_queue")

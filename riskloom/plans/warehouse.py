@@ -9,49 +9,27 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SCALE, ScaleConfig
 from riskloom.operators.enrich import distinct_events
-from riskloom.operators.quality import constraint_audit, quarantine_events, row_counts
-from riskloom.schemas import LOGIN_EVENTS
-from riskloom.sources.store import publish, read_published
+from riskloom.operators.quality import constraint_audit, row_counts
+from riskloom.sources.store import publish
 from riskloom.sources.tables import Warehouse
 
-# Checks that stop a refresh: a dimension with a NULL or repeated key, or a NULL in a required column.
-BLOCKING_CHECKS = ("primary_key", "not_null")
-
-
-class RefreshRejected(RuntimeError):
-    """A dimension failed a blocking check; nothing was published."""
-
 
 def refresh(spark: SparkSession, wh: Warehouse, root: str, scale: ScaleConfig = DEFAULT_SCALE) -> DataFrame:
-    """Validate the warehouse and publish all five tables as one new version.
+    """Validate the warehouse and publish all five tables as one new version, or none.
 
-    Dimension keys and required dimension columns must be clean, or nothing is
-    written. The fact is cleaned as a load would: replayed copies are stored
-    once and events that break a check go to a quarantine table with their
-    reason. The audit itself is published too. Readers see either the previous
-    version or the complete new one. Returns the published row counts.
+    Any violation of any constraint stops the load: nothing is written, and the
+    previous version stays readable. Returns one row per table with its input
+    rows, its violations over all checks, and whether the version was published.
     """
-    audit = constraint_audit(wh, scale)
-    blocking = (
-        audit.where(F.col("check_name").isin(*BLOCKING_CHECKS) & (F.col("table_name") != "login_events"))
-        .where(F.col("violations") > 0)
-        .collect()
+    audit = constraint_audit(wh, scale).groupBy("table_name").agg(F.sum("violations").alias("violations"))
+    report = row_counts(wh).join(audit, "table_name", "left").collect()
+    published = not any(r["violations"] for r in report)
+    if published:
+        publish(wh.as_dict(), root)
+    return spark.createDataFrame(
+        [(r["table_name"], r["rows"], r["violations"] or 0, published) for r in report],
+        "table_name string, rows bigint, violations bigint, published boolean",
     )
-    if blocking:
-        detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['check_name']}={r['violations']}" for r in blocking)
-        raise RefreshRejected(f"warehouse refresh rejected: {detail}")
-
-    checked = quarantine_events(wh, scale)
-    cols = [f.name for f in LOGIN_EVENTS.fields]
-    tables = {name: df for name, df in wh.as_dict().items() if name != "login_events"}
-    tables["login_events"] = checked.where(F.col("reason").isNull()).select(*cols)
-    tables["quarantined_events"] = checked.where(F.col("reason").isNotNull()).select(*cols, "copies", "reason")
-    tables["constraint_audit"] = audit
-    publish(tables, root)
-
-    loaded = Warehouse(**{n: read_published(spark, root, n) for n in Warehouse.__dataclass_fields__})
-    quarantined = read_published(spark, root, "quarantined_events").agg(F.count(F.lit(1)).alias("rows"))
-    return row_counts(loaded).unionByName(quarantined.select(F.lit("quarantined_events").alias("table_name"), "rows"))
 
 
 def write_fact_layout(spark: SparkSession, fact: DataFrame, path: str, buckets: int = 16) -> DataFrame:
@@ -64,6 +42,7 @@ def write_fact_layout(spark: SparkSession, fact: DataFrame, path: str, buckets:
     name = f"login_events_by_user_{uuid.uuid4().hex[:12]}"
     (
         distinct_events(fact)
+        .repartition(buckets, "user_id")  # Rows of a bucket meet in one task, so each bucket is one sorted file.
         .write.format("parquet")
         .bucketBy(buckets, "user_id")
         .sortBy("user_id", "event_timestamp")

@@ -1,4 +1,4 @@
-"""Shared helpers: DuckDB over the test tables and order-free row comparison."""
+"""Shared helpers: Order-free row comparison."""
 
 from __future__ import annotations
 
@@ -6,23 +6,9 @@ import datetime
 import decimal
 import math
 
-import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = (
-    "login_events", "app_users", "user_devices", "geo_locations", "applications", "analyst_verdicts",
-    "vpn_exit_nodes", "location_allowlist", "incident_plans", "incident_events",
-)
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 def _norm(v):
     if isinstance(v, np.generic):
         v = v.item()

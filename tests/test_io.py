@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.quality import check_bounds, check_foreign_keys, check_not_null, check_primary_keys, check_unique
-from riskloom.plans.warehouse import RefreshRejected, refresh
+from riskloom.plans.warehouse import refresh
 from riskloom.schemas import APP_USERS, APPLICATIONS, GEO_LOCATIONS, LOGIN_EVENTS, USER_DEVICES
 from riskloom.sources import interchange
 from riskloom.sources.store import current_version, new_folder, publish, read_published
@@ -104,18 +104,51 @@ def test_audits_find_seeded_violations(spark):
     assert bd[("applications", "sensitivity_level")] == 1 and bd[("geo_locations", "latitude")] == 0
 
 
-def test_refresh_rejects_bad_dimensions_and_keeps_the_previous_version(spark, small_dir):
-    from riskloom.sources.tables import load_warehouse
+def clean_warehouse(spark):
+    # Made-up rows without any violation.
+    event = (1, 1, 1, 1, 1, T0, "success", "10.0.0.1", T0)
+    return Warehouse(
+        login_events=spark.createDataFrame([event], LOGIN_EVENTS),
+        app_users=spark.createDataFrame([(1, "ann", None, None, None, None)], APP_USERS),
+        user_devices=spark.createDataFrame([(1, "d1", None, None, None)], USER_DEVICES),
+        geo_locations=spark.createDataFrame([(1, "A", "B", Decimal("1.5"), Decimal("2.5"))], GEO_LOCATIONS),
+        applications=spark.createDataFrame([(1, "app", "high")], APPLICATIONS),
+    )
 
+
+def test_refresh_publishes_all_tables_or_none(spark):
     root = new_folder(spark, "refresh-test")
-    good = load_warehouse(spark, small_dir)
-    counts_df = refresh(spark, good, root)
-    first = current_version(spark, root)
-    assert {r["table_name"] for r in counts_df.collect()} >= {"app_users", "login_events", "quarantined_events"}
-    with pytest.raises(RefreshRejected):
-        refresh(spark, seeded_warehouse(spark), root)
-    assert current_version(spark, root) == first
-    assert read_published(spark, root, "login_events").count() == counts_df.where("table_name = 'login_events'").first()["rows"]
+    for _ in range(2):
+        report = refresh(spark, clean_warehouse(spark), root).collect()
+        assert sorted(report) == [
+            (t, 1, 0, True) for t in ("app_users", "applications", "geo_locations", "login_events", "user_devices")
+        ]
+    version = current_version(spark, root)
+    report = {r["table_name"]: r for r in refresh(spark, seeded_warehouse(spark), root).collect()}
+    assert len(report) == 5 and not any(r["published"] for r in report.values())
+    assert report["geo_locations"]["violations"] == 0 and report["app_users"]["violations"] == 3 + 2 + 1 + 1
+    assert current_version(spark, root) == version
+    assert read_published(spark, root, "login_events").count() == 1
+
+
+def test_fact_layout_sorts_every_bucket_as_a_whole(spark, small_dir):
+    from riskloom.plans.warehouse import write_fact_layout
+    from riskloom.sources.tables import load_warehouse
+
+    table = write_fact_layout(spark, load_warehouse(spark, small_dir).login_events, new_folder(spark, "layout"), 4)
+    files = {}
+    for r in table.select("user_id", "event_timestamp", F.input_file_name().alias("f")).collect():
+        files.setdefault(r["f"], []).append((r["user_id"] is not None, r["user_id"] or 0, r["event_timestamp"]))
+    assert len(files) == 4
+    assert all(found == sorted(found) for found in files.values())
+
+
+def test_audit_scans_the_fact_once_for_row_checks_and_once_for_keys(spark, small_dir):
+    from riskloom.operators.quality import constraint_audit
+    from riskloom.sources.tables import load_warehouse
+
+    plan = constraint_audit(load_warehouse(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("login_events.parquet") == 2
 
 
 def test_publish_is_all_or_nothing(spark):

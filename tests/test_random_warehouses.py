@@ -1,21 +1,19 @@
-"""Random small warehouses: Spark scoring against the reference SQL on the same rows."""
+"""Random small warehouses: Spark scoring against a plain loop over the same rows."""
 
-import os
-import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-import duckdb
+import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from riskloom.config import ScaleConfig
-from riskloom.plans import reference_sql as sql
 from riskloom.plans.scoring import risk_scores
 from riskloom.schemas import APP_USERS, APPLICATIONS, GEO_LOCATIONS, LOGIN_EVENTS, USER_DEVICES
 from riskloom.sources.tables import Warehouse
 
 from .helpers import assert_same_rows
+from .plain_scoring import SCORE_FIELDS, plain_scores
 
 BASE = datetime(2026, 3, 1, 0, 0)
 # Made-up statuses, including dirty variants that no rule matches.
@@ -58,14 +56,9 @@ def build(spark, events, replay_first):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(events=st.lists(event, min_size=1, max_size=40), replay_first=st.booleans())
-def test_random_warehouse_matches_reference_sql(spark, events, replay_first):
+def test_random_warehouse_matches_a_plain_loop(spark, events, replay_first):
     wh = build(spark, events, replay_first)
-    folder = tempfile.mkdtemp(prefix="riskloom-random-")
-    con = duckdb.connect()
-    for name, df in wh.as_dict().items():
-        path = os.path.join(folder, name)
-        df.coalesce(1).write.parquet(path)
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
-    want = con.execute(sql.RISK_SCORES_SQL).fetchdf()
-    assert_same_rows(risk_scores(wh).toPandas(), want)
-    assert_same_rows(risk_scores(wh, scale=ScaleConfig(chunk_rows=3)).toPandas(), want)
+    plain = plain_scores(wh)
+    want = pd.DataFrame([[r[c] for c in SCORE_FIELDS] for r in plain], columns=list(SCORE_FIELDS), dtype=object)
+    assert_same_rows(risk_scores(wh).select(*SCORE_FIELDS).toPandas(), want)
+    assert_same_rows(risk_scores(wh, scale=ScaleConfig(chunk_rows=3)).select(*SCORE_FIELDS).toPandas(), want)
