@@ -62,7 +62,8 @@ def mix(
     source form a source. Equal rows are interchangeable. An empty table gives an empty result.
     """
     added = ("size", "source_size", "target", "taken")
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
+    kept = [f"`{c}`" for c in docs.columns if c.lower() not in added]
+    docs = docs.select(*kept)
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     docs = docs.withColumns(
         {
@@ -101,7 +102,7 @@ def mix(
     rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
     partial = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_begin") - F.col("_inside")))
     return placed.withColumn("taken", (whole * F.col("size") + partial).cast("long")).select(
-        *[c for c in docs.columns if not c.startswith("_")], "source_size", "target", "taken"
+        *kept, "size", "source_size", "target", "taken"
     )
 
 
