@@ -23,12 +23,20 @@ def labelled_sample(
     without a ``doc_id``, text or label are left out. The order is reproducible.
     """
     known = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    labels = max(1, known.agg(F.count_distinct(label)).first()[0])
+    counts = {r["label"]: r["count"] for r in known.groupBy(F.col(label).alias("label")).count().collect()}
+    labels = max(1, len(counts))
     order = F.xxhash64(F.lit(seed), "doc_id")
-    ranked = known.select("doc_id", F.col(label).alias("label")).withColumn(
+    each = -(-rows // labels)
+    # Hashes are spread evenly, so the lowest ones lie in a known share of their range. Ranking only
+    # twice as many rows as wanted keeps a label's task small however common the label is.
+    lowest = F.lit(False)
+    for value, count in counts.items():
+        bound = min(2**63 - 1, int(2**64 * (2 * each + 100) / count) - 2**63)
+        lowest = lowest | ((F.col(label) == F.lit(value)) & (order <= F.lit(bound)))
+    ranked = known.where(lowest).select("doc_id", F.col(label).alias("label")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id"))
     )
-    chosen = ranked.where(F.col("rank") <= -(-rows // labels)).select("doc_id").distinct()
+    chosen = ranked.where(F.col("rank") <= each).select("doc_id").distinct()
     found = (
         known.join(F.broadcast(chosen), "doc_id", "left_semi")
         .select(F.substring("text", 1, characters).alias("text"), F.col(label).alias("label"), order.alias("order"))
