@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,29 +16,23 @@ def fold(column: str, folds: int) -> F.Column:
 def labelled_sample(
     docs: DataFrame, label: str, rows: int, characters: int, seed: int = 5
 ) -> tuple[pa.Array, np.ndarray]:
-    """Up to ``rows`` texts with their labels, as evenly over the labels as they allow.
+    """About ``rows`` texts with their labels, as evenly over the labels as they allow.
 
-    Takes the rows with the lowest seeded hash of ``doc_id`` of every label, and up to
-    ``characters`` characters of each text, so what reaches the driver is bounded. Rows
-    without a ``doc_id``, text or label are left out. The order is reproducible.
+    Takes the rows of every label whose seeded hash of ``doc_id`` lies in the lowest part of
+    the range that holds the wanted number, and up to ``characters`` characters of each text.
+    Never more than ``2 * rows`` texts reach the driver. Rows without a ``doc_id``, text or label
+    are left out. The order is reproducible.
     """
     known = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    counts = {r["label"]: r["count"] for r in known.groupBy(F.col(label).alias("label")).count().collect()}
-    labels = max(1, len(counts))
+    counts = known.groupBy(F.col(label).alias("label")).count().collect()
     order = F.xxhash64(F.lit(seed), "doc_id")
-    each = -(-rows // labels)
-    # Hashes are spread evenly, so the lowest ones lie in a known share of their range. Ranking only
-    # twice as many rows as wanted keeps a label's task small however common the label is.
-    lowest = F.lit(False)
-    for value, count in counts.items():
-        bound = min(2**63 - 1, int(2**64 * (2 * each + 100) / count) - 2**63)
-        lowest = lowest | ((F.col(label) == F.lit(value)) & (order <= F.lit(bound)))
-    ranked = known.where(lowest).select("doc_id", F.col(label).alias("label")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id"))
-    )
-    chosen = ranked.where(F.col("rank") <= each).select("doc_id").distinct()
+    chosen = F.lit(False)
+    for value, count in counts:
+        share = min(1.0, rows / len(counts) / count)
+        highest = min(2**63 - 1, int(2**64 * share) - 2**63)
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (order <= F.lit(highest)))
     found = (
-        known.join(F.broadcast(chosen), "doc_id", "left_semi")
+        known.where(chosen)
         .select(F.substring("text", 1, characters).alias("text"), F.col(label).alias("label"), order.alias("order"))
         .limit(2 * rows)
         .toArrow()
