@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, DEFAULT_SCALE
 from riskloom.functions.columns import event_date, location_label
-from riskloom.operators import backtest, feedback, quality, reports, travel_exceptions
+from riskloom.operators import backtest, feedback, investigations, quality, reports, travel_exceptions
 from riskloom.operators.enrich import enrich, successful, with_calendar
 from riskloom.operators.history import with_history
 from riskloom.operators.numbering import renumber_events
@@ -291,6 +291,24 @@ def verdict_weight_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     return feedback.weight_adjustment(rule_precision_from_verdicts(spark, folder), RULES)
 
 
+# --- investigations -----------------------------------------------------------------
+
+
+def investigation_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's high-risk logins as cases, one per attack."""
+    return investigations.investigation_cases(_scored(spark, folder))
+
+
+def alert_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What every possible alert threshold would flag, with precision and recall on reviewed logins."""
+    return investigations.alert_thresholds(risk_scores_job(spark, folder), latest_verdicts(spark, folder))
+
+
+def password_spraying(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that fail against several accounts on one day."""
+    return investigations.password_spraying(_wh(spark, folder).login_events, RULES)
+
+
 # --- data quality ------------------------------------------------------------------
 
 
