@@ -151,3 +151,39 @@ def test_similar_lines_stay_once(documents):
     got = {r["doc_id"]: r for r in deduplicate_lines(documents(rows)).collect()}
     assert got[1]["text"] == f"short line\n{changed.upper()}" and got[1]["n_removed"] == 1
     assert got[2]["text"] in ("short line", rows[0][1]) and got[3]["n_removed"] == 0
+
+
+def word_edits(a, b):
+    """Edit distance in words."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_are_found_up_to_the_limit(documents):
+    """Lines of 5 to 40 words with one word to 20 % of them changed, left out or added."""
+    rng = random.Random(7)
+    lines = []
+    for size in [5, *range(8, 41)] * 4:
+        line = sentence(rng, size).split()
+        lines.append(line)
+        for edits in {1, size // 10 or 1, size // 5}:
+            copy = list(line)
+            for at in sorted(rng.sample(range(size), edits), reverse=True):
+                copy[at : at + 1] = rng.choice([["edited"], ["edited"], [], [copy[at], "added"]])
+            lines.append(copy)
+    group = list(range(len(lines)))
+    for b, line in enumerate(lines):
+        for a in range(b):
+            longer = max(len(line), len(lines[a]))
+            if min(len(set(line)), len(set(lines[a]))) >= 5 and group[a] != group[b] and abs(len(line) - len(lines[a])) <= longer // 5:
+                if set(line) & set(lines[a]) and word_edits(line, lines[a]) <= longer // 5:
+                    low, high = sorted((group[a], group[b]))
+                    group = [low if g == high else g for g in group]
+    got = {r["doc_id"]: r["n_removed"] for r in deduplicate_lines(documents([(i, " ".join(x), "a") for i, x in enumerate(lines)])).collect()}
+    repeated = {i for i, g in enumerate(group) if g != i}
+    removed = {i for i, n in got.items() if n}
+    assert removed <= repeated and len(removed) >= 0.99 * len(repeated), (len(removed), len(repeated))
