@@ -150,7 +150,13 @@ def test_similar_lines_stay_once(documents):
     rows = [(2, f"{long}\nshort line", "a"), (1, f"short line\n{changed.upper()}\n{changed}", "a"), (3, sentence(rng, 20), "a")]
     got = {r["doc_id"]: r for r in deduplicate_lines(documents(rows)).collect()}
     assert got[1]["text"] == f"short line\n{changed.upper()}" and got[1]["n_removed"] == 1
-    assert got[2]["text"] in ("short line", rows[0][1]) and got[3]["n_removed"] == 0
+    assert got[2]["text"] == "" and got[2]["n_removed"] == 2 and got[3]["n_removed"] == 0
+
+
+def test_equal_lines_of_few_words_stay_once(documents):
+    rows = [(1, "All rights reserved.\n\nno no no no no no", "a"), (2, "\tall  rights RESERVED. \n\n \nAll rights waived.", "a"), (3, "x\nNo no no no no no\nx", "b")]
+    got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\n \nAll rights waived.", 3: "x"}
 
 
 def word_edits(a, b):
