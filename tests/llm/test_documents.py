@@ -79,6 +79,15 @@ def test_quality_discounts_lines_that_a_host_repeats(documents):
     assert got[50]["kept"] and got[51]["kept"] and got[52]["base_failed"]
 
 
+def test_quality_cuts_out_the_lines_of_a_host(documents):
+    rng = random.Random(8)
+    own = [sentence(rng, 60) for _ in range(10)]
+    rows = [(i, f"Visit number {i}\n\né {text}\n VISIT number 7 ", "a") for i, text in enumerate(own)]
+    got = {r["doc_id"]: r for r in apply_quality_rules(documents(rows + [(99, None, "a")]), most_documents=9).collect()}
+    assert all(got[i]["text"] == f"\né {text}" and got[i]["n_common_words"] == 6 and got[i]["kept"] for i, text in enumerate(own))
+    assert got[99]["text"] is None
+
+
 def shingle_set(text, size):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else {tuple(words)} - {()}
