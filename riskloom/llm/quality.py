@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from riskloom.llm import textarrays
 from riskloom.llm.tables import read_corpus_table, sized, stored
 
-#: A line in more documents of one host than this is the host's, not the document's.
-MOST_DOCUMENTS = 200
+#: A line in a larger share of one host's different documents is the host's, not the document's; in percent.
+MOST_SHARE = 10
+#: In fewer documents than this, a repeated line does not tell anything about its host.
+LEAST_DOCUMENTS = 5
 #: The least share of a document's words that must remain without such lines, in percent.
 LEAST_LEFT = 30
 
@@ -170,32 +172,34 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def lines_of_hosts(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
-    """Lines in more than ``most_documents`` documents of a host, as ``host, common``, an array of hashes.
+def lines_of_hosts(docs: DataFrame, most_share: float = MOST_SHARE) -> DataFrame:
+    """Lines in over ``most_share`` % of a host's different documents, as ``host, common``, an array of hashes.
 
-    ``docs`` needs ``host``, a long, and ``text``.
+    ``docs`` needs ``host``, a long, and ``text``. Equal texts of a host count once.
     """
     scanned = docs.select("host", "text").mapInArrow(_scan_lines, _LINES_SCHEMA).where(F.size("lines") > 0)
-    scanned = stored(scanned, "host-lines")
+    scanned = stored(scanned.dropDuplicates(["host", "text_key"]), "host-lines")
+    sizes = scanned.groupBy("host").agg(F.count("*").alias("documents"))
     lines = scanned.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    often = lines.where(F.col("n") > most_documents)
+    often = lines.where(F.col("n") >= LEAST_DOCUMENTS).join(sizes, "host").where(100 * F.col("n") > most_share * F.col("documents"))
     return stored(often.groupBy("host").agg(F.collect_list("line").alias("common")), "common-lines")
 
 
-def apply_quality_rules(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, least_left: int = LEAST_LEFT) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, most_share: float = MOST_SHARE, least_left: int = LEAST_LEFT) -> DataFrame:
     """One row per document with its text without the host's lines, its statistics and whether it is kept.
 
     ``docs`` needs ``doc_id`` (a long), ``text`` and ``source``, the host; other columns are
-    ignored. Lines found in more than ``most_documents`` documents of the host are cut out of ``text``; ``n_common_words`` counts their words. The other statistics
+    ignored. Lines found in over ``most_share`` % of the host's different documents, and in five at
+    least, are cut out of ``text``; ``n_common_words`` counts their words. The other statistics
     describe the whole text. A document fails the basic rules with under 50 words, or with over half its
     words in three-word windows that it repeats. Of the others, a document is rejected when under
     ``least_left`` % of its words are left.
 
-    Null and empty texts have no words and fail. Rows with a null host share one host. Every row
-    counts as a document, repeated ones too. An empty table gives an empty result.
+    Null and empty texts have no words and fail. Rows with a null host share one host. Equal texts of
+    a host count as one document. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("source").alias("host"))
-    common = sized(lines_of_hosts(docs, most_documents), 50_000)
+    common = sized(lines_of_hosts(docs, most_share), 50_000)
     judged = docs.join(common, "host", "left").select("doc_id", "text", "common").mapInArrow(_scan, _SCHEMA)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = 100 * (F.col("n_words") - F.col("n_common_words")) >= least_left * F.col("n_words")

@@ -74,7 +74,7 @@ def test_quality_discounts_lines_that_a_host_repeats(documents):
     shared = sentence(rng, 60)
     rows = [(i, shared + "\n" + sentence(rng, 5), "a") for i in range(12)]
     rows += [(50, shared + "\n" + sentence(rng, 5), "b"), (51, sentence(rng, 80), "a"), (52, "few words", "a")]
-    got = {r["doc_id"]: r for r in apply_quality_rules(documents(rows), most_documents=10).collect()}
+    got = {r["doc_id"]: r for r in apply_quality_rules(documents(rows)).collect()}
     assert not any(got[i]["kept"] for i in range(12)) and not got[0]["base_failed"]
     assert got[50]["kept"] and got[51]["kept"] and got[52]["base_failed"]
 
@@ -83,11 +83,21 @@ def test_quality_cuts_out_the_lines_of_a_host(documents):
     rng = random.Random(8)
     own = [sentence(rng, 60) for _ in range(10)]
     rows = [(i, f"Visit number {i}\n\né {text}\n VISIT number 7 ", "a") for i, text in enumerate(own)]
-    got = {r["doc_id"]: r for r in apply_quality_rules(documents(rows + [(99, None, "a")]), most_documents=9).collect()}
+    got = {r["doc_id"]: r for r in apply_quality_rules(documents(rows + [(99, None, "a")])).collect()}
     assert all(got[i]["text"] == f"\né {text}" and got[i]["n_common_words"] == 6 and got[i]["kept"] for i, text in enumerate(own))
     assert got[99]["text"] is None
 
 
+def test_quality_measures_lines_by_share_and_counts_equal_texts_once(documents):
+    rng = random.Random(9)
+    copied, shared = sentence(rng, 80), sentence(rng, 60)
+    rows = [(i, copied, "a") for i in range(250)] + [(300 + i, sentence(rng, 60), "a") for i in range(20)]
+    rows += [(1000 + i, sentence(rng, 60) + ("\n" + shared if i < 6 else ""), "b") for i in range(100)]
+    rows += [(2000 + i, sentence(rng, 10) + ("\n" + shared if i < 6 else "\n" + sentence(rng, 60)), "c") for i in range(30)]
+    got = {r["doc_id"]: r for r in apply_quality_rules(documents(rows)).collect()}
+    assert {i for i, r in got.items() if not r["kept"]} == set(range(2000, 2006))
+
+
 def shingle_set(text, size):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else {tuple(words)} - {()}
