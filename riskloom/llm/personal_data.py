@@ -1,7 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by bootstrapping.
 
 Matches of the fixed formats are the seeds. The words around them are lexical
-patterns, and every pattern is linked with the identifiers that stand in it. Patterns
+patterns, and every pattern is linked with whatever stands in its slot anywhere: a word, a
+number in several groups, or up to three of these between two words. Patterns
 and identifiers score each other over a few iterations: a pattern is as trustworthy as
 the identifiers it surrounds, an unseen identifier as trustworthy as its best pattern.
 Patterns that end up with a high score then point out further identifiers.
@@ -13,17 +14,19 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm import textarrays
 from riskloom.llm.tables import read_corpus_table, stored
 
 ITERATIONS = 3
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
-TEXTS_AT_ONCE = 256
+MOST_PARTS = 3
 
 
 def _digits(text: str) -> str:
@@ -51,10 +54,18 @@ FORMATS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
 }
 KINDS = (*FORMATS, "context")
 
-#: A number-like identifier: six characters or more that begin and end with a digit.
-_IDENTIFIER = re.compile(r"[0-9][0-9./-]{4,}[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_AROUND = 80
+_NORMAL = textarrays.LOWER.copy()
+_NORMAL[48:58] = 48
+
+
+def _bytes(characters: bytes) -> np.ndarray:
+    found = np.zeros(256, dtype=bool)
+    found[list(characters)] = True
+    return found
+
+
+_NUMBER = _bytes(b"0123456789()./+-")
+_OPENING, _CLOSING = _bytes(b"\"'<["), _bytes(b"\"'>],.;:!?")
 
 
 def find_formats(text: str) -> list[tuple[str, int, int]]:
@@ -67,43 +78,70 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span: two words before it, and one on either side."""
-    before = _WORD.findall(text[max(0, start - _AROUND) : start].lower())[-2:]
-    after = _WORD.findall(text[end : end + _AROUND].lower())[:1]
-    shape = [re.sub("[0-9]", "0", w) for w in (*before, *after)]
-    left, right = shape[: len(before)], shape[len(before) :]
-    found = []
-    if len(left) == 2:
-        found.append(" ".join(left) + " _")
-    if left and right:
-        found.append(f"{left[-1]} _ {right[0]}")
-    return found
-
-
-def _mentions(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds and other identifiers with the patterns they stand in."""
-    mentions = [(start, end, True) for _, start, end in base]
-    taken = sorted((start, end) for _, start, end in base)
-    at = 0
-    for match in _IDENTIFIER.finditer(text):
-        start, end = match.span()
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        if at == len(taken) or taken[at][0] >= end:
-            mentions.append((start, end, False))
-    return [
-        {"start": s, "end": e, "seed": seed, "instance": _key(text[s:e]), "patterns": [_key(p) for p in _patterns(text, s, e)]}
-        for s, e, seed in mentions
-    ]
+def _slots(part: textarrays.TextSlice, seeds: np.ndarray) -> dict[str, np.ndarray]:
+    """Everything that stands in a pattern, one entry per pattern and place.
 
-
-def _key(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+    ``seeds`` has the first and last byte of every seed, in order. A pattern is the two words before a
+    slot, or the word on either side of it; case and the digits in them do not count.
+    """
+    start, end = part.words()
+    text = part.text_of(start)
+    normal = textarrays.TextSlice(part.first, _NORMAL[part.data], part.offsets)
+    words = normal.span_hashes(normal.hash_sums(), start, end)
+    first, last = start.copy(), end.copy()
+    for _ in range(3):
+        first += _OPENING[part.data[first]] & (last - first > 1)
+        last -= _CLOSING[part.data[last - 1]] & (last - first > 1)
+    other = np.concatenate(([0], np.cumsum(~_NUMBER[part.data])))
+    number = other[first] == other[last]
+    # Neighbouring groups of digits are one number, unless punctuation stands between them.
+    goes_on = number[1:] & number[:-1] & (text[1:] == text[:-1]) & (last[:-1] == end[:-1]) & (first[1:] == start[1:])
+    head = np.flatnonzero(np.concatenate(([True], ~goes_on))[: len(start)])
+    tail = np.concatenate((head[1:], [len(start)]))[: len(head)] - 1
+    before = np.searchsorted(seeds[:, 0], last[tail])
+    seed = before > np.searchsorted(np.maximum.accumulate(seeds[:, 1]), first[head], side="right")
+    seeds_until = np.concatenate(([0], np.cumsum(seed)))
+
+    sums, found = part.hash_sums(), []
+    for parts in range(1, MOST_PARTS + 1):
+        at = np.arange(len(head) - parts + 1)
+        at = at[text[head[at]] == text[tail[at + parts - 1]]]
+        if parts > 1:
+            at = at[seeds_until[at] == seeds_until[at + parts]]
+        a, b = head[at], tail[at + parts - 1]
+        right = np.minimum(b + 1, len(start) - 1)
+        between = (a > 0) & (text[a - 1] == text[a]) & (right > b) & (text[right] == text[a])
+        keys = [(between, textarrays.mix(words[a - 1] + textarrays.mix(words[right]) + np.uint64(1)))]
+        if parts == 1:
+            after = (a > 1) & (text[a - 2] == text[a])
+            keys.append((after, textarrays.mix(words[a - 2] + textarrays.mix(words[a - 1]) + np.uint64(2))))
+        for holds, key in keys:
+            found.append((text[a][holds], first[a][holds], last[b][holds], seed[at][holds], key[holds].view(np.int64)))
+    columns = dict(zip(("text", "start", "end", "seed", "pattern"), map(np.concatenate, zip(*found))))
+    return columns | {"instance": part.span_hashes(sums, columns["start"], columns["end"]).view(np.int64)}
+
+
+def _read(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Slices of a batch with each text's formats, the slots, and the characters begun before each byte."""
+    for part in textarrays.slices(batch.column("text")):
+        texts = batch.column("text").slice(part.first, len(part)).to_pylist()
+        formats = [find_formats(text or "") for text in texts]
+        begins = (part.data & 0xC0) != 0x80
+        until = np.concatenate(([0], np.cumsum(begins)))
+        byte = np.append(np.flatnonzero(begins), len(part.data))
+        seeds = [(until[o] + s, until[o] + e) for o, base in zip(part.offsets, formats) for _, s, e in base]
+        seeds = byte[np.array(sorted(seeds), dtype=np.int64).reshape(-1, 2)]
+        yield part, formats, _slots(part, seeds), until
+
+
+def _scan_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, slots, _ in _read(batch):
+            yield pa.RecordBatch.from_pydict({c: slots[c][slots["seed"]] for c in ("pattern", "instance")})
 
 
 _MENTION = pa.struct(
-    [("start", pa.int64()), ("end", pa.int64()), ("seed", pa.bool_()), ("instance", pa.int64()), ("patterns", pa.list_(pa.int64()))]
+    [("start", pa.int64()), ("end", pa.int64()), ("seed", pa.bool_()), ("instance", pa.int64()), ("pattern", pa.int64())]
 )
 _SCAN = pa.schema(
     [("row", pa.int64()), ("doc_id", pa.int64())]
@@ -112,28 +150,30 @@ _SCAN = pa.schema(
 )
 _SCAN_SCHEMA = (
     "row long, doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
-    "mentions array<struct<start: long, end: long, seed: boolean, instance: long, patterns: array<long>>>"
+    "mentions array<struct<start: long, end: long, seed: boolean, instance: long, pattern: long>>"
 )
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Matches of the formats, and what stands in the patterns ``known``."""
     number = TaskContext.get().partitionId() << 33
     for batch in batches:
-        for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            rows = []
-            part = batch.slice(first, TEXTS_AT_ONCE)
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                text = text or ""
-                base = find_formats(text)
-                listed = ",".join(f"{k}:{s}:{e}" for k, s, e in base)
-                counts = {f"n_{kind}": sum(k == kind for k, _, _ in base) for kind in FORMATS}
-                digest = hashlib.sha256(listed.encode()).hexdigest()
-                rows.append(
-                    {"row": number, "doc_id": doc_id, "base_sha256": digest, "base": listed, "mentions": _mentions(text, base)}
-                    | counts
-                )
-                number += 1
-            yield pa.RecordBatch.from_pylist(rows, schema=_SCAN)
+        for part, formats, slots, until in _read(batch):
+            chosen = np.flatnonzero(np.isin(slots["pattern"], known))
+            chosen = chosen[np.argsort(slots["text"][chosen], kind="stable")]
+            text, origin = slots["text"][chosen], until[part.offsets[slots["text"][chosen]]]
+            values = {
+                "start": until[slots["start"][chosen]] - origin, "end": until[slots["end"][chosen]] - origin,
+                "seed": slots["seed"][chosen], "instance": slots["instance"][chosen], "pattern": slots["pattern"][chosen],
+            }
+            mentions = pa.StructArray.from_arrays([pa.array(values[f.name]) for f in _MENTION], fields=list(_MENTION))
+            offsets = pa.array(np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32))
+            listed = [",".join(f"{k}:{s}:{e}" for k, s, e in base) for base in formats]
+            columns = [pa.array(np.arange(number, number + len(part))), batch.column("doc_id").slice(part.first, len(part))]
+            columns += [pa.array([sum(k == kind for k, _, _ in base) for base in formats], pa.int64()) for kind in FORMATS]
+            columns += [pa.array([hashlib.sha256(x.encode()).hexdigest() for x in listed]), pa.array(listed)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, mentions)], schema=_SCAN)
+            number += len(part)
 
 
 def trusted_patterns(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -167,11 +207,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     of kind ``context``. The counts and ``base_sha256``, the digest of their part of that
     list, cover the four fixed formats. Repeated rows give repeated results.
     """
-    scanned = stored(docs.select("doc_id", "text").mapInArrow(_scan, _SCAN_SCHEMA), "personal-data")
-    mentions = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    places = mentions.select("row", "start", "end", "seed", "instance", F.explode("patterns").alias("pattern"))
+    seeds = docs.select("text").mapInArrow(_scan_seeds, "pattern long, instance long").distinct()
+    known = seeds.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS).select("pattern").toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(known.column("pattern").to_numpy())
+    scanned = docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, known.value), _SCAN_SCHEMA)
+    scanned = stored(scanned, "personal-data")
+    places = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     trusted = trusted_patterns(places.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
     new = places.where("not seed").join(trusted, "pattern", "left_semi").select("row", "start", "end").distinct()
+    # Of places within each other, the longest one counts.
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    new = new.withColumn("reach", F.max("end").over(earlier)).where("reach is null or end > reach")
     listed = F.transform(F.array_sort(F.collect_list(F.struct("start", "end"))), lambda s: F.concat_ws(":", F.lit("context"), s["start"], s["end"]))
     more = new.groupBy("row").agg(F.concat_ws(",", listed).alias("more"), F.count("*").alias("n_context"))
     return scanned.drop("mentions").join(more, "row", "left").select(

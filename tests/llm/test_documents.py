@@ -69,6 +69,15 @@ def test_personal_data_and_contexts(documents):
     assert found[3]["n_phone"] == 1
 
 
+def test_trusted_contexts_point_out_identifiers_of_any_form(documents):
+    # Made-up contacts and codes.
+    rows = [(i, f"é{i} please call us +1 555 010 {1000 + i} today", "a") for i in range(40)]
+    unseen = ["(030) 123 4567", "743 555 3824", "K7-X9Q2", "jo_account"]
+    rows += [(100 + i, f"é call us {x} today", "a") for i, x in enumerate(unseen)] + [(200, "we saw 743 555 3824 birds", "a")]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(documents(rows)).collect()}
+    assert [found[100 + i] for i in range(4)] == [f"context:10:{10 + len(x)}" for x in unseen] and found[200] == ""
+
+
 def test_quality_discounts_lines_that_a_host_repeats(documents):
     rng = random.Random(2)
     shared = sentence(rng, 60)
