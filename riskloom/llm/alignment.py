@@ -16,14 +16,17 @@ after another character, so texts are cut there and each distinct piece is align
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,24 +37,29 @@ from riskloom.llm.tables import read_corpus_table, sized, stored
 
 #: Documents in a block, and the characters of text after which a block ends early.
 BLOCK_DOCUMENTS = 4_096
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 2_000_000
 BITMAP_BYTES = BLOCK_DOCUMENTS // 8
 #: Pieces of the current and of the previous generation that a worker remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 LONGEST_CACHED = 100
 #: Blocks whose sums a task holds at a time.
 OPEN_BLOCKS = 64
 
 #: A space that follows white space, or ends the text, belongs to the piece before it.
 _JOINED_SPACE = re.compile(r"\s |\s\Z|\A\s")
+#: How byte-level tokenizers split texts before they merge bytes.
+_BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 
 
-@dataclass(frozen=True)
-class Piece:
-    """The alignment of one piece of text. ``links`` holds an int64 ``a << 32 | b`` per link."""
+class Piece(NamedTuple):
+    """The alignment of one piece of text.
 
-    sizes: tuple[int, int, int, int]
+    ``sizes`` counts tokens of both kinds, groups and links. ``groups`` has every group
+    followed by a semicolon, and ``links`` an int64 ``a << 32 | b`` per link.
+    """
+
+    sizes: list[int]
     groups: str
     links: bytes
 
@@ -63,6 +71,17 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _byte_level_vocabulary(config: dict) -> dict[bytes, int]:
+    """The bytes of every ordinary token, for byte-level tokenizers whose ids follow the order of their merges."""
+    letters, model, split = _byte_letters(), config["model"], config.get("pre_tokenizer") or {}
+    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    usual = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+    in_order = [model["vocab"][m] for m in merged] == list(range(256, 256 + len(merged)))
+    if not (usual and in_order and letters.keys() <= model["vocab"].keys()) or config.get("normalizer"):
+        raise ValueError("not a plain byte-level tokenizer")
+    return {bytes(map(letters.__getitem__, t)): model["vocab"][t] for t in [*letters, *merged]}
+
+
 class Aligner:
     """Aligns pieces of text with a leading space, and remembers the frequent ones."""
 
@@ -70,19 +89,26 @@ class Aligner:
         self.first = Tokenizer.from_file(first)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_file=second)
-        letters = _byte_letters()
-        vocabulary = self.first.get_vocab(with_added_tokens=True)
-        self.first_bytes = {
-            i: bytes(map(letters.__getitem__, t)) if all(c in letters for c in t) else t.encode()
-            for t, i in vocabulary.items()
-        }
+        vocabulary = _byte_level_vocabulary(json.loads(self.first.to_str()))
+        # The same vocabulary in a library that is several times as fast, but fails on very long runs of spaces.
+        self.quick = tiktoken.Encoding("first", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=vocabulary, special_tokens={})
         self.second_bytes = [self._second_bytes(i) for i in range(self.second.get_piece_size())]
-        tokens = [*self.first_bytes.values(), *self.second_bytes]
-        if any(re.search(r"\S ", t.decode(errors="replace")) for t in tokens):
+        if any(re.search(r"\S ", t.decode(errors="replace")) for t in [*vocabulary, *self.second_bytes]):
             raise ValueError("a tokenizer has tokens that run across a space")
+        self.first_sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.first_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        #: Every id as text, followed by a comma, a bar or a semicolon.
+        self.written = [f"{i}{end}" for i in range(max(len(self.first_sizes), len(self.second_sizes))) for end in ",|;"]
         self.recent: dict[str, Piece | None] = {}
         self.older: dict[str, Piece | None] = {}
 
+    def first_ids(self, pieces: list[str]) -> list[int]:
+        """The first tokenizer's ids of all pieces in a row, each with its leading space."""
+        if max(map(len, pieces)) <= LONGEST_CACHED:
+            return self.quick.encode_ordinary(" " + " ".join(pieces))
+        return list(chain(*[e.ids for e in self.first.encode_batch([f" {p}" for p in pieces], add_special_tokens=False)]))
+
     def _second_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
@@ -97,37 +123,54 @@ class Aligner:
                 found[piece] = self.recent[piece] = self.older[piece]
             else:
                 new.append(piece)
-        firsts = self.first.encode_batch([f" {p}" for p in new], add_special_tokens=False) if new else []
-        seconds = self.second.encode(new, num_threads=1) if new else []
-        for piece, a, b in zip(new, firsts, seconds):
-            found[piece] = self._aligned(f" {piece}".encode(), a.ids, b)
-            if len(piece) <= LONGEST_CACHED:
-                self.recent[piece] = found[piece]
+        long = [p for p in new if len(p) > LONGEST_CACHED]
+        if long:
+            new = [p for p in new if len(p) <= LONGEST_CACHED]
+            found |= zip(long, self._aligned(long))
+        if new:
+            learnt = dict(zip(new, self._aligned(new)))
+            found |= learnt
+            self.recent |= learnt
         if len(self.recent) > CACHED_PIECES:
             self.older, self.recent = self.recent, {}
         return found
 
-    def _aligned(self, data: bytes, a: list[int], b: list[int]) -> Piece | None:
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return None
-        links, groups = [], []
-        i = j = a_from = b_from = 0
-        a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-                a_from, b_from = i, j
-                if i == len(a):
-                    break
-            if step_a:
-                a_end += len(a_bytes[i])
-            if step_b:
-                b_end += len(b_bytes[j])
-        return Piece((len(a), len(b), len(groups), len(links)), ";".join(groups), np.array(links, dtype=np.int64).tobytes())
+    def _aligned(self, pieces: list[str]) -> list[Piece | None]:
+        """Align many pieces at once, laid end to end."""
+        data = [f" {p}".encode() for p in pieces]
+        seconds = self.second.encode(pieces, num_threads=1)
+        if b"".join(map(self.second_bytes.__getitem__, chain(*seconds))) != b"".join(data):
+            kept = [b"".join(map(self.second_bytes.__getitem__, b)) == d for b, d in zip(seconds, data)]
+            rest = iter(self._aligned([p for p, k in zip(pieces, kept) if k]) if any(kept) else [])
+            return [next(rest) if k else None for k in kept]
+
+        a, b = np.array(self.first_ids(pieces), dtype=np.int64), np.fromiter(chain(*seconds), dtype=np.int64)
+        a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        # Between two neighbouring token ends of any kind lies the overlap of one pair: a link.
+        marks = np.zeros(b_ends[-1] + 1, dtype=np.int8)
+        marks[a_ends] = 1
+        marks[b_ends] += 2
+        ends, shared = np.flatnonzero(marks), np.flatnonzero(marks == 3)
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        a_after, b_after = np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1
+
+        # Written groups: the ids of the first kind, then those of the second, each with its separator.
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        written = np.zeros(len(a) + len(b), dtype=np.int64)
+        closes_a, closes_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        closes_a[a_after - 1] = closes_b[b_after - 1] = 1
+        written[np.arange(len(a)) + np.concatenate(([0], b_after))[a_group]] = 3 * a + closes_a
+        written[np.arange(len(b)) + a_after[b_group]] = 3 * b + 2 * closes_b
+        texts = list(map(self.written.__getitem__, written.tolist()))
+
+        stops = np.cumsum(list(map(len, data)))
+        counts = [np.searchsorted(e, stops, side="right") for e in (a_ends, b_ends, shared, ends)]
+        sizes = np.diff(np.stack(counts, axis=1), axis=0, prepend=0).tolist()
+        text_stops, link_stops, link_data = (counts[0] + counts[1]).tolist(), (counts[3] * 8).tolist(), links.tobytes()
+        return [
+            Piece(size, "".join(texts[t:text_stop]), link_data[k:link_stop])
+            for size, t, text_stop, k, link_stop in zip(sizes, [0, *text_stops], text_stops, [0, *link_stops], link_stops)
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -236,8 +279,10 @@ def _index_block(block: int, ids: list, texts: list[str], aligner: Aligner) -> I
     """One row per document, then the postings of all pairs in the block."""
     pieces = [cut(t) if t else [] for t in texts]
     known = aligner.align(set().union(*pieces))
-    pieces = [p if all(map(known.__getitem__, set(p))) else [] for p in pieces]
-    words = [w for w, found in known.items() if found]
+    lost = {w for w, found in known.items() if not found}
+    if lost:
+        pieces = [p if lost.isdisjoint(p) else [] for p in pieces]
+    words = [w for w in known if w not in lost]
     number = dict(zip(words, range(len(words))))
     sizes = np.array([known[w].sizes for w in words], dtype=np.int64).reshape(-1, 4)
     hashes, keys, totals = [], [], np.zeros((len(texts), 4), dtype=np.int64)
@@ -245,7 +290,7 @@ def _index_block(block: int, ids: list, texts: list[str], aligner: Aligner) -> I
         at = np.fromiter(map(number.__getitem__, own), dtype=np.int64, count=len(own))
         totals[slot] = sizes[at].sum(axis=0)
         keys.append(at * BLOCK_DOCUMENTS + slot)
-        hashes.append(hashlib.sha256(";".join([known[w].groups for w in own]).encode()).hexdigest() if own else "")
+        hashes.append(hashlib.sha256("".join([known[w].groups for w in own])[:-1].encode()).hexdigest() if own else "")
     yield _batch(
         block=pa.array(np.full(len(ids), block)),
         slot=pa.array(np.arange(len(ids), dtype=np.int32)),

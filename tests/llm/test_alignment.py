@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from riskloom.llm.alignment import Aligner, align_tokenizers
+from riskloom.llm.alignment import Aligner, _byte_letters, align_tokenizers
 
 from .conftest import sentence
 
@@ -28,7 +28,9 @@ def plain(text: str | None, aligner: Aligner) -> tuple:
         return 0, 0, 0, [], ""
     a = aligner.first.encode(f" {text}", add_special_tokens=False).ids
     b = aligner.second.encode(text)
-    a_bytes, b_bytes = [aligner.first_bytes[i] for i in a], [aligner.second_bytes[i] for i in b]
+    letters = _byte_letters()
+    a_bytes = [bytes(map(letters.__getitem__, aligner.first.id_to_token(i))) for i in a]
+    b_bytes = [aligner.second_bytes[i] for i in b]
     if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
         return 0, 0, 0, [], ""
     a_spans, b_spans = spans(a_bytes), spans(b_bytes)
@@ -45,7 +47,7 @@ def test_alignment(documents, files):
     rng = random.Random(3)
     texts = [
         None, "", " ", "a ", "  two  spaces  ", "\n line\n\n  breaks \t\r\n x", "  odd  space \x1c y", "▁ lost bytes",
-        "<|endoftext|> <s> </s> <0x0A>", "\U0001f600 emoji é 你好, 世界", "x" * 300, "the the the the the the the", "it's they'LL 12345",
+        "<|endoftext|> <s> </s> <0x0A>", "\U0001f600 emoji é 你好, 世界", "x" * 300, " " * 300 + "far", "the the the the the the the", "it's they'LL 12345",
     ]
     # Enough documents with one word for a plain bitmap, and one that repeats it far more often.
     texts += [f"common {sentence(rng, 3)}" for _ in range(400)] + ["common " * 300]
