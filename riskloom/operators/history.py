@@ -1,4 +1,4 @@
-"""Per-user history features, computed in one shuffle that also splits hot accounts.
+"""Per-user history features, computed in one shuffle that also splits busy accounts.
 
 Every feature compares an event with the same user's other events:
 
@@ -11,26 +11,18 @@ Every feature compares an event with the same user's other events:
 
 The plain way is a set of windows partitioned by ``user_id``. That puts a whole
 account in one task, and a shared account may hold a large share of all rows.
-Here each user's history is cut into time chunks instead: an account with more
-than ``ScaleConfig.chunk_rows`` events gets several chunks, every other account
-exactly one. Rows are shuffled once on ``(user_id, chunk)``.
-
-What a chunk needs from its neighbours travels as a handful of *context rows*
-unioned into the chunk before the shuffle. They are built from small
-per-chunk aggregates, so their number depends on the number of chunks, not on
-the number of events:
-
-* ``prev``: the last event before the chunk (the carry for the lag),
-* ``success``: the last success before the chunk,
-* ``device`` / ``location``: each device or location of the chunk that an
-  earlier chunk used, with that earlier timestamp,
-* ``failures``: for a date the chunk shares with other chunks, the failures of
-  that date in the other chunks.
-
-The same window expressions then produce exact results on every real row, and
-the context rows are dropped. Chunks are contiguous time ranges, so every
-context row of kind prev/success/device/location is strictly earlier than the
-chunk's own rows.
+Here each user's history is cut into chunks of about equal numbers of events
+instead: an account with more than ``ScaleConfig.chunk_rows`` events gets several
+chunks, every other account exactly one. Rows are shuffled once on
+``(user_id, chunk)``.
+
+What a chunk needs from the others travels as a handful of *context rows*
+unioned into the chunk before the shuffle. They are summaries of the other chunks
+(see ``operators.summary``), so their number depends on the chunks and on the
+devices and locations used, not on the number of events. The window expressions
+then produce exact results on every real row, and the context rows are dropped.
+Archived events take part in the same way: their summary is one more, earliest
+chunk.
 """
 
 from __future__ import annotations
@@ -41,137 +33,80 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, DEFAULT_SCALE, RuleConfig, ScaleConfig
-from riskloom.functions.columns import days_between, event_date, is_status, micros_between
+from riskloom.functions.columns import days_between, event_date, is_status
+from riskloom.operators.summary import TS, as_context, carried_over, success_struct, summarize
 from riskloom.sources.store import new_folder
 
-TS = "event_timestamp"
-SUCCESS_FIELDS = ("event_timestamp", "event_id", "location_id", "latitude", "longitude", "city")
-
-
-def _success_struct(extra: tuple[str, ...] = ()) -> Column:
-    return F.struct(*[F.col(c) for c in SUCCESS_FIELDS + tuple(extra)])
+#: Events sampled for each chunk to find where it ends; chunks differ in size by about a tenth.
+SAMPLES_PER_CHUNK = 100
+#: No account is cut more often; beyond that its chunks grow.
+MOST_CUTS = 1_000
+CUTS_SCHEMA = "user_id bigint, cuts array<struct<event_timestamp: timestamp_ntz, event_id: bigint>>"
 
 
 def plan_chunks(df: DataFrame, scale: ScaleConfig) -> tuple[DataFrame | None, int]:
-    """Find the accounts to split and size the shuffle.
-
-    Runs one aggregation over ``(user_id, event_timestamp)`` and stores the accounts
-    to split, however many there are, as ``(user_id, chunk_origin, chunk_micros)``; only
-    two totals reach the driver. Returns that table, or None when no account is hot, and
-    the number of partitions to use for the history shuffle.
+    """Find where to cut the accounts that need splitting, and size the shuffle.
+
+    ``df`` has ``user_id``, ``event_timestamp`` and ``event_id``. One aggregation counts
+    events per account; only if an account is too large does a second pass read a sample.
+    Every hundredth sampled event of an account, in history order, begins a new chunk, so
+    chunks get about equally many events however these are spread over time, and events
+    tied in time are split by ``event_id``. The sample decides only where chunks end.
+    Returns the stored cuts, or None when no account is split, and the number of
+    partitions to use for the history shuffle.
     """
     spark: SparkSession = df.sparkSession
-    stats = df.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(TS).alias("lo"),
-        F.max(TS).alias("hi"),
-    )
-    is_hot = (F.col("n") > scale.chunk_rows) & F.col("user_id").isNotNull()
-    totals = stats.agg(F.sum("n").alias("rows"), F.count_if(is_hot).alias("hot")).first()
+    df = df.where(F.col("user_id").isNotNull())
+    counts = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
     default_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(default_parts, math.ceil((totals["rows"] or 0) / max(scale.rows_per_partition, 1)))
-    if not totals["hot"]:
+    if (totals["most"] or 0) <= scale.chunk_rows:
         return None, parts
-    chunks = F.ceil(F.col("n") / F.lit(scale.chunk_rows))
-    width = (F.floor(micros_between("lo", "hi") / chunks) + 1).cast("long")
+    sampled = df.where(F.pmod(F.xxhash64("event_id"), F.lit(scale.chunk_rows)) < SAMPLES_PER_CHUNK)
+    by_user = Window.partitionBy("user_id")
+    step = F.greatest(F.lit(min(SAMPLES_PER_CHUNK, scale.chunk_rows)), F.ceil(F.count(F.lit(1)).over(by_user) / MOST_CUTS))
+    numbered = sampled.select(
+        "user_id", F.struct(TS, "event_id").alias("cut"), F.row_number().over(by_user.orderBy(TS, "event_id")).alias("i"), step.alias("step")
+    )
+    cuts = numbered.where("i % step = 0").groupBy("user_id").agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
     path = new_folder(spark, "split-accounts")
-    stats.where(is_hot).select("user_id", F.col("lo").alias("chunk_origin"), width.alias("chunk_micros")).write.parquet(path)
-    return spark.read.schema("user_id bigint, chunk_origin timestamp_ntz, chunk_micros bigint").parquet(path), parts
-
-
-def assign_chunks(df: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Add ``chunk``: 0 for ordinary accounts, a time slice number for hot ones.
-
-    The chunk is a non-decreasing function of the timestamp within a user, so
-    rows tied in time share a chunk and copies of an event share a chunk.
-    """
-    if hot is None:
-        return df.withColumn("chunk", F.lit(0).cast("long"))
-    joined = df.join(hot, "user_id", "left")
-    chunk = F.when(
-        F.col("chunk_micros").isNotNull(),
-        F.floor(micros_between("chunk_origin", TS) / F.col("chunk_micros")),
-    ).otherwise(F.lit(0))
-    return joined.withColumn("chunk", chunk.cast("long")).drop("chunk_origin", "chunk_micros")
+    cuts.write.parquet(path)
+    return spark.read.schema(CUTS_SCHEMA).parquet(path), parts
 
 
-def _context_rows(chunked: DataFrame, hot: DataFrame, rules: RuleConfig, extra: tuple[str, ...]) -> DataFrame:
-    """Context rows for the chunks of hot accounts (see the module docstring)."""
-    h = chunked.join(hot.select("user_id"), "user_id", "left_semi")
-    ok = is_status(rules.success_status)
-    failed = is_status(rules.failure_status)
+def _cuts_up_to(event: Column) -> Column:
+    """How many of the row's sorted ``cuts`` are at or before the event, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(MOST_CUTS.bit_length()))])
+    passed = lambda at, step: F.coalesce(F.get("cuts", at + step - 1) <= event, F.lit(False))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(passed(at, step), at + step).otherwise(at))
 
-    # Carries for the lag and the previous success: per chunk, then the nearest earlier chunk.
-    per_chunk = h.groupBy("user_id", "chunk").agg(
-        F.max(F.struct(F.col(TS), F.col("event_id"))).alias("last_event"),
-        F.max(F.when(ok, _success_struct(extra))).alias("last_success"),
-    )
-    by_chunk = Window.partitionBy("user_id").orderBy("chunk")
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    carries = per_chunk.select(
-        "user_id",
-        "chunk",
-        F.last("last_event", ignorenulls=True).over(earlier).alias("prev_event"),
-        F.last("last_success", ignorenulls=True).over(earlier).alias("prev_success"),
-    )
-    prev_rows = carries.where(F.col("prev_event").isNotNull()).select(
-        "user_id",
-        "chunk",
-        F.lit("prev").alias("context"),
-        F.col("prev_event.event_timestamp").alias(TS),
-        F.col("prev_event.event_id").alias("event_id"),
-        F.lit(True).alias("lag_point"),
-    )
-    success_rows = carries.where(F.col("prev_success").isNotNull()).select(
-        "user_id",
-        "chunk",
-        F.lit("success").alias("context"),
-        F.col("prev_success.event_timestamp").alias(TS),
-        F.col("prev_success.event_id").alias("event_id"),
-        F.lit(False).alias("lag_point"),
-        F.col("prev_success").alias("success_point"),
-    )
 
-    # Devices and locations an earlier chunk already used.
-    def seen_earlier(key: str) -> DataFrame:
-        first = h.groupBy("user_id", key, "chunk").agg(F.min(TS).alias("first_ts"))
-        w = Window.partitionBy("user_id", key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            first.withColumn("earlier_ts", F.min("first_ts").over(w))
-            .where(F.col("earlier_ts").isNotNull())
-            .select(
-                "user_id",
-                "chunk",
-                F.lit(key).alias("context"),
-                F.col("earlier_ts").alias(TS),
-                F.col(key),
-                F.lit(False).alias("lag_point"),
-            )
-        )
+def assign_chunks(df: DataFrame, cuts: DataFrame | None) -> DataFrame:
+    """Add ``chunk``: 0 for ordinary accounts, the number of a stretch of history for split ones.
 
-    # Failures of the same date in the user's other chunks. Copies of an event
-    # are still present here, so failures are counted by distinct event_id.
-    day_counts = h.withColumn("event_date", event_date()).groupBy("user_id", "event_date", "chunk").agg(
-        F.count_distinct(F.when(failed, F.col("event_id"))).alias("own")
-    )
-    day_total = F.sum("own").over(Window.partitionBy("user_id", "event_date"))
-    failure_rows = (
-        day_counts.withColumn("others", day_total - F.col("own"))
-        .where(F.col("others") > 0)
-        .select(
-            "user_id",
-            "chunk",
-            F.lit("failures").alias("context"),
-            "event_date",
-            F.col("others").cast("long").alias("failure_weight"),
-            F.lit(False).alias("lag_point"),
-        )
-    )
-    parts = [prev_rows, success_rows, seen_earlier("device_id"), seen_earlier("location_id"), failure_rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    Chunks follow history order, and copies of an event share a chunk.
+    """
+    if cuts is None:
+        return df.withColumn("chunk", F.lit(0).cast("long"))
+    chunk = _cuts_up_to(F.struct(TS, "event_id")).cast("long")
+    return df.join(cuts, "user_id", "left").withColumn("chunk", chunk).drop("cuts")
+
+
+def _context_rows(
+    chunked: DataFrame, cuts: DataFrame | None, rules: RuleConfig, extra: tuple[str, ...], earlier: DataFrame | None
+) -> DataFrame | None:
+    """What every chunk needs to know of the others and of archived events."""
+    if cuts is None:
+        return None if earlier is None else as_context(earlier.withColumn("chunk", F.lit(0).cast("long")))
+    split = cuts.select("user_id")
+    stretches = summarize(chunked.join(split, "user_id", "left_semi"), rules, ("chunk",), extra)
+    if earlier is None:
+        return as_context(carried_over(stretches))
+    archived = earlier.join(split, "user_id", "left_semi").withColumn("chunk", F.lit(-1).cast("long"))
+    others = earlier.join(split, "user_id", "left_anti").withColumn("chunk", F.lit(0).cast("long"))
+    carried = carried_over(stretches.unionByName(archived)).where("chunk >= 0")
+    return as_context(carried.unionByName(others))
 
 
 def with_history(
@@ -181,6 +116,7 @@ def with_history(
     success_extra: tuple[str, ...] = (),
     prepartitioned: bool = False,
     sizing: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add every per-user history feature to enriched events.
 
@@ -193,30 +129,31 @@ def with_history(
     ``prev_<name>``. ``prepartitioned`` says the input is already hash-partitioned
     by ``user_id`` (a table bucketed by user): when no account needs splitting,
     the shuffle is then skipped. ``sizing`` is an optional cheaper source of
-    ``(user_id, event_timestamp)`` covering at least these events (such as the raw
-    fact) from which chunk sizes are planned; any such source gives exact results.
+    ``(user_id, event_timestamp, event_id)`` covering at least these events (such as
+    the raw fact) from which chunks are planned; any such source gives exact results.
+    ``earlier`` is a summary (``operators.summary``) of events before these that are
+    no longer at hand; its successes must carry ``success_extra`` too.
     """
-    hot, parts = plan_chunks((sizing if sizing is not None else events).select("user_id", TS), scale)
-    chunked = assign_chunks(events, hot)
+    cuts, parts = plan_chunks((sizing if sizing is not None else events).select("user_id", TS, "event_id"), scale)
+    chunked = assign_chunks(events, cuts)
 
     ok = is_status(rules.success_status)
     real = chunked.withColumns(
         {
             "context": F.lit(None).cast("string"),
             "event_date": event_date(),
-            "lag_point": F.lit(True),
-            "success_point": F.when(ok, _success_struct(success_extra)),
+            "active_at": F.col(TS),
+            "success_point": F.when(ok, success_struct(success_extra)),
             "failure_weight": F.when(is_status(rules.failure_status), 1).otherwise(0).cast("long"),
         }
     )
+    context = _context_rows(chunked, cuts, rules, success_extra, earlier)
+    rows = real if context is None else real.unionByName(context, allowMissingColumns=True)
     # The one shuffle. Copies of an event land in the same partition and are removed there.
-    if hot is not None:
-        rows = real.unionByName(_context_rows(chunked, hot, rules, success_extra), allowMissingColumns=True)
+    if cuts is not None:
         rows = rows.repartition(parts, "user_id", "chunk")
-    elif prepartitioned:
-        rows = real
-    else:
-        rows = real.repartition(parts, "user_id")
+    elif context is not None or not prepartitioned:
+        rows = rows.repartition(parts, "user_id")
     # Copies of an event are identical rows, so a hash distinct removes them
     # without sorting; context rows are distinct by construction.
     rows = rows.distinct()
@@ -224,8 +161,8 @@ def with_history(
     # History order is (event_timestamp, event_id). The date is a function of
     # the timestamp, so ordering by (event_date, event_timestamp, event_id) is
     # the same order, and it lets the per-day window reuse this window's sort.
-    # Context rows have no date and sort first; only the prev/success ones
-    # carry values for the lag and the previous success.
+    # Context rows that carry values for the lag and the previous success have
+    # no date and sort first.
     ordered = Window.partitionBy("user_id", "chunk").orderBy("event_date", TS, "event_id")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     per_day = Window.partitionBy("user_id", "chunk", "event_date")
@@ -234,7 +171,7 @@ def with_history(
 
     featured = rows.select(
         "*",
-        F.last(F.when(F.col("lag_point"), F.col(TS)), ignorenulls=True).over(before).alias("prev_event_ts"),
+        F.last("active_at", ignorenulls=True).over(before).alias("prev_event_ts"),
         F.last("success_point", ignorenulls=True).over(before).alias("prev_success"),
         F.sum("failure_weight").over(per_day).alias("failures_same_day"),
         F.min(TS).over(per_device).alias("device_first_ts"),
