@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from riskloom.config import DEFAULT_SCALE, ScaleConfig
 from riskloom.operators.enrich import distinct_events
 from riskloom.operators.quality import constraint_audit, row_counts
-from riskloom.sources.store import publish
+from riskloom.schemas import WAREHOUSE_TABLES, stored_schema
+from riskloom.sources.deliveries import read_delivery
+from riskloom.sources.store import current_version, publish, read_published
 from riskloom.sources.tables import Warehouse
 
 
@@ -25,13 +28,37 @@ def refresh(spark: SparkSession, wh: Warehouse, root: str, scale: ScaleConfig =
     report = row_counts(wh).join(audit, "table_name", "left").collect()
     published = not any(r["violations"] for r in report)
     if published:
-        publish(wh.as_dict(), root)
+        publish({name: _as_stored(df, name) for name, df in wh.as_dict().items()}, root)
     return spark.createDataFrame(
         [(r["table_name"], r["rows"], r["violations"] or 0, published) for r in report],
         "table_name string, rows bigint, violations bigint, published boolean",
     )
 
 
+def _as_stored(df: DataFrame, name: str) -> DataFrame:
+    """The columns that the warehouse keeps of a table, with their types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored_schema(name).fields])
+
+
+def refresh_from_csv(
+    spark: SparkSession, folder: str, root: str, load_time: str, scale: ScaleConfig = DEFAULT_SCALE
+) -> DataFrame:
+    """Refresh the warehouse from a delivery: one folder of headed CSV files per table.
+
+    Returns one row per table: ``file_rows``, the ``violations`` found in them, whether the
+    delivery was ``published``, and the ``warehouse_rows`` that readers find afterwards. A
+    refused delivery changes nothing.
+    """
+    tables = {name: read_delivery(spark, os.path.join(folder, name), name, load_time) for name in WAREHOUSE_TABLES}
+    report = refresh(spark, Warehouse(**tables), root, scale)
+    stored = current_version(spark, root) is not None
+    rows = {name: read_published(spark, root, name).count() if stored else 0 for name in WAREHOUSE_TABLES}
+    counts = spark.createDataFrame(list(rows.items()), "table_name string, warehouse_rows bigint")
+    return report.join(F.broadcast(counts), "table_name").select(
+        "table_name", F.col("rows").alias("file_rows"), "violations", "published", "warehouse_rows"
+    )
+
+
 def write_fact_layout(spark: SparkSession, fact: DataFrame, path: str, buckets: int = 16) -> DataFrame:
     """Store the distinct fact bucketed by ``user_id``, sorted by user and time in each bucket.
 

@@ -121,6 +121,13 @@ SCHEMAS: dict[str, T.StructType] = {
 # The five warehouse tables, dimensions first (the order a load writes them in).
 WAREHOUSE_TABLES = ("app_users", "user_devices", "geo_locations", "applications", "login_events")
 
+
+
+def stored_schema(name: str) -> T.StructType:
+    """The columns that the warehouse keeps of a table: all but the fact's arrival time."""
+    return T.StructType([f for f in SCHEMAS[name].fields if f.name != "received_at"])
+
+
 # Primary key of each warehouse table.
 PRIMARY_KEYS = {
     "app_users": "user_id",
