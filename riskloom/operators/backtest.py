@@ -36,20 +36,25 @@ def silence_accounts(fact: DataFrame, plans: DataFrame, scale: ScaleConfig = DEF
     return joined.where(keep).select(*fact.columns)
 
 
-def overlay_incidents(fact: DataFrame, incident_events: DataFrame) -> DataFrame:
+def largest_id(fact: DataFrame) -> int:
+    """The largest event_id, 0 for an empty fact."""
+    return fact.select(F.coalesce(F.max("event_id"), F.lit(0))).first()[0]
+
+
+def overlay_incidents(fact: DataFrame, incident_events: DataFrame, last_id: int | None = None) -> DataFrame:
     """Append incident events with ids ``M+1, M+2, ...`` in ``incident_event_id`` order.
 
-    ``M`` is the largest event_id of ``fact``. New events carry their plan's
+    ``M`` is ``last_id``, by default the largest event_id of ``fact``. New events carry their plan's
     ``incident_id`` and a NULL ``received_at``; original events get a NULL
     ``incident_id``.
     """
-    top_id = fact.select(F.coalesce(F.max("event_id"), F.lit(0))).scalar()
+    last_id = largest_id(fact) if last_id is None else last_id
     numbered = dense_numbers(
         incident_events,
         [F.floor(F.col("incident_event_id") / ID_BUCKET)],
         [F.col("incident_event_id")],
         "event_id",
-        start=top_id + 1,
+        start=last_id + 1,
     )
     planted = numbered.select(
         *[
@@ -82,10 +87,25 @@ def unfamiliar_locations(fact: DataFrame, locations: DataFrame, plans: DataFrame
 
 
 def planted_fact(
-    fact: DataFrame, plans: DataFrame, incident_events: DataFrame, scale: ScaleConfig = DEFAULT_SCALE
+    fact: DataFrame,
+    plans: DataFrame,
+    incident_events: DataFrame,
+    scale: ScaleConfig = DEFAULT_SCALE,
+    last_id: int | None = None,
 ) -> DataFrame:
-    """The backtest input: distinct events, silenced targets, incidents appended."""
-    return overlay_incidents(silence_accounts(distinct_events(fact), plans, scale), incident_events)
+    """The backtest input: distinct events, silenced targets, incidents appended.
+
+    New ids start after the largest id of the whole fact, silenced events included, or after
+    ``last_id`` where ``fact`` is only a part of it.
+    """
+    last_id = largest_id(fact) if last_id is None else last_id
+    return overlay_incidents(silence_accounts(distinct_events(fact), plans, scale), incident_events, last_id)
+
+
+def touched_accounts(plans: DataFrame, incident_events: DataFrame) -> DataFrame:
+    """The accounts whose history a backtest changes: by planted events or by silence."""
+    silenced = plans.where(F.col("silence_from").isNotNull()).select("user_id")
+    return incident_events.select("user_id").unionByName(silenced).distinct()
 
 
 def detection_report(

@@ -22,7 +22,9 @@ from riskloom.operators.numbering import renumber_events
 from riskloom.operators.queue import daily_priority_queue, priority_queue, reasons_column, top_events, with_priority_rank
 from riskloom.operators.rules import SCORE_COLUMNS
 from riskloom.operators.travel import with_travel
-from riskloom.plans.scoring import period_scores, register_views, risk_scores, score_enriched, score_history, scored_events
+from riskloom.plans.backtests import backtest_scores
+from riskloom.plans.scoring import period_scores, risk_scores, score_enriched, score_history, scored_events
+from riskloom.plans.views import register_views
 from riskloom.plans.warehouse import refresh, write_fact_layout
 from riskloom.schemas import LOGIN_EVENTS
 from riskloom.sources import interchange
@@ -175,7 +177,7 @@ def risk_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_views_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Register the two views, then answer ``SELECT * FROM priority_queue``."""
-    register_views(spark, _wh(spark, folder), QUEUE_SIZE)
+    register_views(spark, folder, QUEUE_SIZE)
     return spark.sql("SELECT * FROM priority_queue")
 
 
@@ -439,9 +441,7 @@ def unfamiliar_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _detection(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     plans, events = _plans(spark, folder)
-    wh = _wh(spark, folder)
-    planted = backtest.planted_fact(wh.login_events, plans, events, SCALE)
-    scores = risk_scores(wh.with_fact(planted.drop("incident_id")), RULES, SCALE)
+    scores, planted = backtest_scores(_wh(spark, folder), plans, events, QUEUE_SIZE, RULES, SCALE)
     return backtest.detection_report(scores, planted, plans, QUEUE_SIZE, RULES, SCALE), plans
 
 
