@@ -19,8 +19,6 @@ from riskloom.operators.rules import tier_of
 from riskloom.schemas import LOGIN_EVENTS
 
 COMPROMISE = "credential_compromise"
-# Incident event ids are bucketed by this many consecutive ids when numbering.
-ID_BUCKET = 1 << 20
 
 
 def silence_accounts(fact: DataFrame, plans: DataFrame, scale: ScaleConfig = DEFAULT_SCALE) -> DataFrame:
@@ -49,13 +47,7 @@ def overlay_incidents(fact: DataFrame, incident_events: DataFrame, last_id: int
     ``incident_id``.
     """
     last_id = largest_id(fact) if last_id is None else last_id
-    numbered = dense_numbers(
-        incident_events,
-        [F.floor(F.col("incident_event_id") / ID_BUCKET)],
-        [F.col("incident_event_id")],
-        "event_id",
-        start=last_id + 1,
-    )
+    numbered = dense_numbers(incident_events, [F.col("incident_event_id").asc()], "event_id", start=last_id + 1)
     planted = numbered.select(
         *[
             F.lit(None).cast(f.dataType).alias(f.name) if f.name == "received_at" else F.col(f.name)

@@ -1,13 +1,9 @@
 """Dense numbering of rows in a global order, without a single-partition window.
 
-A window ordered over the whole table would sort every row in one task. Here
-rows are grouped into buckets that follow the global order (for example
-``(user_id, chunk)``), and buckets are counted. Each bucket's starting offset is
-a running sum over the bucket counts, computed on two levels so that no step
-sees more than a bounded number of rows: buckets are grouped into at most
-``super_buckets`` ranges by approximate quantiles of a numeric bucket key, a
-running sum over the ranges gives each range's offset, and a running sum inside
-each range gives the bucket's offset. Rows are then numbered inside their bucket.
+A window ordered over the whole table would sort every row in one task. Here rows are
+dealt into range partitions, which follow the global order and hold about equally many rows
+however these are distributed, and are sorted inside them. A row's number is then its place
+in its partition plus the rows of all partitions before it.
 """
 
 from __future__ import annotations
@@ -15,72 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.sources.store import new_folder
 
-def dense_numbers(
-    df: DataFrame,
-    bucket_keys: list[Column],
-    order_keys: list[Column],
-    name: str,
-    start: int | Column = 1,
-    range_index: int = 0,
-    super_buckets: int = 1024,
-) -> DataFrame:
-    """Add column ``name`` numbering rows ``start, start+1, ...`` in ``bucket_keys + order_keys`` order.
+#: Spark's increasing row ids hold the partition above this bit and the place in it below.
+PARTITION_BIT = 33
 
-    ``bucket_keys`` must be non-NULL sort keys whose order agrees with the
-    global order; ``order_keys`` order rows within a bucket and must make the
-    order total. ``bucket_keys[range_index]`` must be numeric; the keys before
-    it must have few distinct values (flags such as "user is NULL").
-    """
-    keyed = df.select("*", *[k.alias(f"_b{i}") for i, k in enumerate(bucket_keys)])
-    bcols = [f"_b{i}" for i in range(len(bucket_keys))]
-    counts = keyed.groupBy(*bcols).agg(F.count(F.lit(1)).alias("_n"))
-
-    # Range boundaries of the numeric key: a bounded list, taken from the bucket table.
-    probs = [i / super_buckets for i in range(1, super_buckets)]
-    bounds = sorted(set(counts.approxQuantile(bcols[range_index], probs, 1.0 / super_buckets))) if probs else []
-    bound_array = F.array(*[F.lit(b).cast("double") for b in bounds]) if bounds else F.array().cast("array<double>")
-    key = F.col(bcols[range_index]).cast("double")
-    position = F.size(F.filter(bound_array, lambda b: b <= key))
-    scols = bcols[:range_index] + ["_pos"]
-    counts = counts.withColumn("_pos", position)
-
-    ranges = counts.groupBy(*scols).agg(F.sum("_n").alias("_range_n"))
-    before_range = Window.orderBy(*scols).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(*scols, F.coalesce(F.sum("_range_n").over(before_range), F.lit(0)).alias("_range_off"))
-
-    before_bucket = Window.partitionBy(*scols).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.join(ranges, scols).select(
-        *bcols, (F.col("_range_off") + F.coalesce(F.sum("_n").over(before_bucket), F.lit(0))).alias("_offset")
-    )
 
-    within = Window.partitionBy(*bcols).orderBy(*order_keys)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = keyed.join(offsets, bcols).withColumn(
-        name, (F.row_number().over(within) + F.col("_offset") - 1 + start_col).cast("long")
-    )
-    return numbered.drop(*bcols, "_offset")
+def dense_numbers(df: DataFrame, order: list[Column], name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
+    """Add column ``name`` numbering rows ``start, start+1, ...`` in the given order.
 
-
-def renumber_events(fact: DataFrame, scale=None) -> DataFrame:
-    """Number distinct events 1..N by (user_id nulls last, event_timestamp, event_id).
-
-    Buckets follow the same per-user time chunks as scoring, so no task sorts
-    more than one chunk of events, and bucket offsets are summed in two levels.
+    ``order`` must leave no ties, or the tied rows' numbers are arbitrary. The sorted rows are
+    stored once, so that a lost task cannot deal them differently. ``partitions`` defaults to
+    Spark's number of shuffle partitions.
     """
-    from riskloom.config import DEFAULT_SCALE
-    from riskloom.operators.history import assign_chunks, plan_chunks
-
-    scale = scale or DEFAULT_SCALE
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(*([] if partitions is None else [partitions]), *order)
+    placed = dealt.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    path = new_folder(spark, "numbered")
+    placed.write.parquet(path)
+
+    stored = spark.read.schema(placed.schema).parquet(path).withColumn("_part", F.shiftright("_place", PARTITION_BIT))
+    # One row per partition goes through this window and the broadcast.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PARTITION_BIT) - 1))
+    numbered = stored.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, F.col("_offset") + place + F.lit(start).cast("long")).drop("_part", "_place", "_offset")
+
+
+def renumber_events(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number distinct events 1..N by (user_id nulls last, event_timestamp, event_id)."""
     events = fact.select("event_id", "user_id", "event_timestamp").dropDuplicates(["event_id"])
-    hot, _ = plan_chunks(events, scale)
-    chunked = assign_chunks(events, hot)
-    null_user = F.col("user_id").isNull().cast("int")
-    numbered = dense_numbers(
-        chunked,
-        [null_user, F.coalesce(F.col("user_id"), F.lit(0)), F.col("chunk")],
-        [F.col("event_timestamp"), F.col("event_id")],
-        "new_event_id",
-        range_index=1,
-    )
-    return numbered.select("event_id", "user_id", "event_timestamp", "new_event_id")
+    order = [F.col("user_id").asc_nulls_last(), F.col("event_timestamp").asc(), F.col("event_id").asc()]
+    return dense_numbers(events, order, "new_event_id", partitions=partitions)

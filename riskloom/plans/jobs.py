@@ -389,7 +389,7 @@ def fact_layout_write(spark: SparkSession, folder: str, buckets: int = 16) -> Da
 
 def event_renumbering(spark: SparkSession, folder: str) -> DataFrame:
     """Number distinct events 1..N by (user_id nulls last, event_timestamp, event_id)."""
-    return renumber_events(_wh(spark, folder).login_events, SCALE)
+    return renumber_events(_wh(spark, folder).login_events)
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

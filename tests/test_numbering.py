@@ -1,35 +1,28 @@
-"""Dense numbering against a brute-force sort of the same rows."""
+"""Dense numbering against a full sort of the same rows."""
 
-from datetime import datetime, timedelta
 import random
+from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from riskloom.operators.numbering import dense_numbers
+from riskloom.operators.numbering import renumber_events
 
 
-@pytest.mark.parametrize("super_buckets", [1, 4, 64])
-def test_dense_numbers_match_a_full_sort(spark, super_buckets):
+@pytest.mark.parametrize("partitions", [None, 1, 50])
+def test_renumbering_equals_a_full_sort(spark, partitions):
     rnd = random.Random(11)
     base = datetime(2026, 1, 1)
-    data = []
-    for event_id in range(1, 401):
-        user = None if rnd.random() < 0.05 else rnd.randint(1, 40)
-        # Minute-precision times make ties common; event_id breaks them.
-        data.append((event_id, user, base + timedelta(minutes=rnd.randint(0, 300))))
-    df = spark.createDataFrame(data, "event_id bigint, user_id bigint, event_timestamp timestamp_ntz")
-    null_user = F.col("user_id").isNull().cast("int")
-    got = dense_numbers(
-        df,
-        [null_user, F.coalesce("user_id", F.lit(0)), F.floor(F.col("event_id") / 97)],
-        [F.col("event_timestamp"), F.col("event_id")],
-        "n",
-        range_index=1,
-        super_buckets=super_buckets,
-    )
-    # The bucket key (user, event_id // 97) follows the order only per user, so
-    # number by (user, id block, time, id) in the brute force too.
-    want = sorted(data, key=lambda r: (r[1] is None, r[1] or 0, r[0] // 97, r[2], r[0]))
-    expected = {r[0]: i + 1 for i, r in enumerate(want)}
-    assert {r["event_id"]: r["n"] for r in got.collect()} == expected
+    # Half of the events have no user, minute-precision times make ties common, and some events are repeated.
+    data = [
+        (i, None if rnd.random() < 0.5 else rnd.randint(1, 40), base + timedelta(minutes=rnd.randint(0, 300)))
+        for i in range(1, 1_001)
+    ]
+    rows = data + data[:50]
+    rnd.shuffle(rows)
+    got = renumber_events(spark.createDataFrame(rows, "event_id bigint, user_id bigint, event_timestamp timestamp_ntz"), partitions)
+    want = sorted(data, key=lambda r: (r[1] is None, r[1] or 0, r[2], r[0]))
+    assert {r["event_id"]: r["new_event_id"] for r in got.collect()} == {r[0]: i for i, r in enumerate(want, 1)}
+
+
+def test_no_events(spark):
+    assert not renumber_events(spark.createDataFrame([], "event_id bigint, user_id bigint, event_timestamp timestamp_ntz")).count()
