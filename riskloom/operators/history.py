@@ -82,14 +82,16 @@ def _cuts_up_to(event: Column) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(passed(at, step), at + step).otherwise(at))
 
 
-def assign_chunks(df: DataFrame, cuts: DataFrame | None) -> DataFrame:
+def assign_chunks(df: DataFrame, cuts: DataFrame | None, split_ties: bool = True) -> DataFrame:
     """Add ``chunk``: 0 for ordinary accounts, the number of a stretch of history for split ones.
 
-    Chunks follow history order, and copies of an event share a chunk.
+    Chunks follow history order, and copies of an event share a chunk. Events tied in time
+    may fall into two chunks unless ``split_ties`` is off.
     """
     if cuts is None:
         return df.withColumn("chunk", F.lit(0).cast("long"))
-    chunk = _cuts_up_to(F.struct(TS, "event_id")).cast("long")
+    event_id = F.col("event_id") if split_ties else F.lit(-(2**63)).cast("long")
+    chunk = _cuts_up_to(F.struct(TS, event_id.alias("event_id"))).cast("long")
     return df.join(cuts, "user_id", "left").withColumn("chunk", chunk).drop("cuts")
 
 

@@ -229,14 +229,14 @@ def late_arrivals(fact: DataFrame, scale: ScaleConfig = DEFAULT_SCALE) -> DataFr
 
     An event is late when some event of the same user with a strictly later
     timestamp has a strictly earlier ``received_at``: a suffix minimum of
-    arrivals over time. Histories are cut into the same time chunks as scoring,
-    so a busy account is spread over many tasks; each chunk takes the suffix
+    arrivals over time. Histories are cut into the same chunks as scoring, only
+    with ties in time kept together, so a busy account is spread over many tasks; each chunk takes the suffix
     minimum of its own rows and the minimum arrival of all later chunks.
     """
     events = fact.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "event_timestamp", "received_at")
     hot, parts = plan_chunks(events, scale)
     chunked = (
-        assign_chunks(events, hot)
+        assign_chunks(events, hot, split_ties=False)
         .repartition(parts, "user_id", "chunk")
         .dropDuplicates(["user_id", "chunk", "event_id"])
         .withColumn("ts_micros", micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "event_timestamp"))

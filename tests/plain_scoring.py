@@ -12,6 +12,8 @@ SCORE_FIELDS = (
     "failures_same_day", "impossible_travel_flag", "distance_km", "hours_since_prev", "prev_city",
 )
 
+KEPT_FIELDS = ("user_id", "device_id", "location_id", "application_id", "event_timestamp", "login_status")
+
 
 def distance(a: dict, b: dict) -> float | None:
     """Great-circle distance in km between two places, None if a coordinate is missing."""
@@ -27,8 +29,12 @@ def tier(score: int) -> str:
     return "CRITICAL" if score >= 80 else "HIGH" if score >= 50 else "MEDIUM" if score >= 25 else "LOW"
 
 
-def plain_scores(wh, exits: frozenset[str] = frozenset()) -> list[dict]:
-    """Score every event; legs that touch an address in ``exits`` never count as impossible travel."""
+def plain_scores(wh, exits: frozenset[str] = frozenset(), allowed: frozenset[tuple] = frozenset()) -> list[dict]:
+    """Score every event.
+
+    Legs that touch an address in ``exits``, or join two places ``allowed`` for the user, never
+    count as impossible travel.
+    """
     tables = {name: [r.asDict() for r in df.collect()] for name, df in wh.as_dict().items()}
     users = {r["user_id"]: r for r in tables["app_users"]}
     devices = {r["device_id"]: r for r in tables["user_devices"]}
@@ -39,10 +45,10 @@ def plain_scores(wh, exits: frozenset[str] = frozenset()) -> list[dict]:
         known = e["user_id"] in users and e["device_id"] in devices
         if known and e["location_id"] in places and e["application_id"] in apps:
             accounts[e["user_id"]].append(e)
-    return [row for events in accounts.values() for row in _account(events, places, apps, exits)]
+    return [row for events in accounts.values() for row in _account(events, places, apps, exits, allowed)]
 
 
-def _account(events: list[dict], places: dict, apps: dict, exits: frozenset[str]) -> list[dict]:
+def _account(events: list[dict], places: dict, apps: dict, exits: frozenset[str], allowed: frozenset[tuple]) -> list[dict]:
     events.sort(key=lambda e: (e["event_timestamp"], e["event_id"]))
     failures = Counter(e["event_timestamp"].date() for e in events if e["login_status"] == "failure")
     first_device, first_place, previous, success, out = {}, {}, None, None, []
@@ -61,6 +67,8 @@ def _account(events: list[dict], places: dict, apps: dict, exits: frozenset[str]
                 flag = km is not None and hours > 0 and km / hours > 900 and km > 300
                 if exits & {(x["ip_address"] or "").strip(" ") for x in (e, success)}:
                     flag = False
+                if {(e["user_id"], x["location_id"]) for x in (e, success)} <= allowed:
+                    flag = False
             success = e
         old = days is not None
         risky = not device_known or not place_known or (old and days >= 60)
@@ -78,6 +86,6 @@ def _account(events: list[dict], places: dict, apps: dict, exits: frozenset[str]
         values = (
             e["event_id"], total, tier(total), *points, device_known, place_known, days, failures[at.date()], flag, km, hours, city,
         )
-        out.append(dict(zip(SCORE_FIELDS, values)) | {k: e[k] for k in ("user_id", "device_id", "event_timestamp", "login_status")})
+        out.append(dict(zip(SCORE_FIELDS, values)) | {k: e[k] for k in KEPT_FIELDS} | {"previous_at": previous})
         previous = at
     return out
