@@ -54,6 +54,17 @@ def test_incremental_rescoring_resumes_and_matches_batch(spark, wh):
     assert rows(final.toPandas()) == rows(risk_scores(wh).toPandas())
 
 
+def test_a_small_batch_writes_only_its_accounts(spark, wh):
+    root = new_folder(spark, "small-batch-test")
+    users = [r["user_id"] for r in wh.app_users.orderBy("user_id").limit(3).collect()]
+    last = F.col("user_id").isin(users[1:]) & (F.col("received_at") >= "2026-06-01")
+    incremental.incremental_rescoring(spark, root, wh, [wh.login_events.where(~last | last.isNull()), wh.login_events.where(last)])
+    written = spark.read.parquet(f"{root}/scores/rows").where("batch like '1-%'")
+    assert {r["user_id"] for r in written.select("user_id").distinct().collect()} == set(users[1:])
+    current = incremental.read_scores(spark, f"{root}/scores").select(*risk_scores(wh).columns)
+    assert rows(current.toPandas()) == rows(risk_scores(wh).toPandas())
+
+
 def write_arrivals(fact_parts, folder, start=0):
     for i, part in enumerate(fact_parts, start):
         staged = os.path.join(folder, f"_staging-{i:04d}")
