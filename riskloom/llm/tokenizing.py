@@ -1,8 +1,9 @@
 """Texts to token ids with a tokenizer file of the ``tokenizers`` library.
 
 Tokenizers that split texts into pieces before merging give a piece the same ids
-wherever it stands. For the common layout (lower-cased, split by one pattern, with
-an end-of-word suffix) each distinct piece of a batch is therefore encoded once.
+wherever it stands, and no piece reaches across white space. For the common layout
+(lower-cased, split by one pattern, with an end-of-word suffix) each distinct word is
+therefore encoded once, and looked up wherever it stands again.
 Any other tokenizer, and any text with characters whose normalisation needs more
 than lower-casing, is encoded as a whole. Both ways give the same ids.
 """
@@ -10,15 +11,20 @@ than lower-casing, is encoded as a whole. Both ways give the same ids.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
-import regex
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-#: Anything but plain white space, ASCII and Latin letters in composed form, or the start of a special token.
-_UNUSUAL = regex.compile(r"[^\t\n\r\x20-\x7e\xa1-įı-ɏ]|<\|")
-CACHED_PIECES = 400_000
+#: Anything but plain white space, ASCII and Latin letters in composed form.
+_UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7e\xa1-įı-ɏ]")
+SPECIAL_START = "<|"
+#: Stands between words that are encoded together; plain texts do not hold it.
+_BETWEEN = "\x01"
+#: Words that a Python worker remembers.
+CACHED_WORDS = 400_000
 
 
 class Encoder:
@@ -29,24 +35,24 @@ class Encoder:
         vocabulary = self.whole.get_vocab(with_added_tokens=True)
         top = max(vocabulary.values(), default=0)
         self.dtype = np.dtype("<u2" if top < 1 << 16 else "<u4")
-        self.pattern = _piece_pattern(json.loads(self.whole.to_str()))
-        self.cache: dict[str, bytes] = {}
-        if self.pattern:
-            self.by_piece = Tokenizer(self.whole.model)
-            self.by_piece.pre_tokenizer = pre_tokenizers.Sequence(
-                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-            )
-            self.ends_piece = np.zeros(top + 1, dtype=bool)
-            self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.splits_words = _splits_words(json.loads(self.whole.to_str()))
+        self.words: dict[str, bytes] = {}
+        if self.splits_words:
+            self.plain = Tokenizer(self.whole.model)
+            self.plain.pre_tokenizer = self.whole.pre_tokenizer
+            (self.between,) = self.plain.encode(_BETWEEN, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, serialized in ``dtype``."""
-        if not self.pattern:
+        if not self.splits_words:
             return self._whole(texts)
-        plain = [not _UNUSUAL.search(t) for t in texts]
-        pieces = [self.pattern.findall(t.lower()) if p else [] for t, p in zip(texts, plain)]
-        self._learn(set().union(*pieces))
-        out = [b"".join(map(self.cache.__getitem__, p)) for p in pieces]
+        plain = [SPECIAL_START not in t and not _UNUSUAL.search(t) for t in texts]
+        words = [t.lower().split() if p else [] for t, p in zip(texts, plain)]
+        self._learn(list(set().union(*words).difference(self.words)))
+        out = [b"".join(map(self.words.__getitem__, w)) for w in words]
+        if len(self.words) > CACHED_WORDS:
+            # Frequent words were met early, so the newer half goes.
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
         odd = [i for i, p in enumerate(plain) if not p]
         for i, ids in zip(odd, self._whole([texts[i] for i in odd])):
             out[i] = ids
@@ -58,38 +64,29 @@ class Encoder:
             for e in (self.whole.encode_batch(texts, add_special_tokens=False) if texts else [])
         ]
 
-    def _learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.cache]
-        if len(self.cache) + len(new) > CACHED_PIECES:
-            self.cache.clear()
-            new = list(pieces)
-        if not new:
-            return
-        ids = np.array(self.by_piece.encode(" ".join(new), add_special_tokens=False).ids, dtype=self.dtype)
-        ends = np.flatnonzero(self.ends_piece[ids]) + 1
-        if len(ends) != len(new):
-            raise ValueError("the tokenizer's pieces do not end in its end-of-word suffix")
-        data, width, start = ids.tobytes(), self.dtype.itemsize, 0
-        for piece, end in zip(new, (ends * width).tolist()):
-            self.cache[piece] = data[start:end]
-            start = end
+    def _learn(self, words: list[str]) -> None:
+        text = f" {_BETWEEN} ".join([*words, ""])
+        (encoded,) = self.plain.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype=self.dtype)
+        ends = np.flatnonzero(ids == self.between)
+        width, data = self.dtype.itemsize, np.delete(ids, ends).tobytes()
+        ends = ((ends - np.arange(len(ends))) * width).tolist()
+        self.words |= zip(words, map(data.__getitem__, map(slice, [0, *ends], ends)))
 
 
-def _piece_pattern(config: dict) -> regex.Pattern | None:
-    """The pattern that cuts lower-cased text into pieces, if the tokenizer has the layout described above."""
+def _splits_words(config: dict) -> bool:
+    """Whether the tokenizer has the layout described above."""
     normal = [n["type"] for n in (config.get("normalizer") or {}).get("normalizers", [])]
     split = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
     model = config["model"]
-    if (
+    return (
         normal == ["NFC", "Replace", "Lowercase"]
         and config["normalizer"]["normalizers"][1]["pattern"] == {"Regex": "\\s+"}
         and [s["type"] for s in split] == ["Split", "ByteLevel"]
         and (split[0]["behavior"], split[0]["invert"], split[1]["use_regex"]) == ("Removed", True, False)
         and (model["type"], model.get("end_of_word_suffix")) == ("BPE", "</w>")
         and not model.get("continuing_subword_prefix")
-    ):
-        return regex.compile(split[0]["pattern"]["Regex"])
-    return None
+    )
 
 
 @lru_cache(maxsize=1)
