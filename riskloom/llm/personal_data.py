@@ -2,7 +2,8 @@
 
 Matches of the fixed formats are the seeds. The words around them are lexical
 patterns, and every pattern is linked with whatever stands in its slot anywhere: a word, a
-number in several groups, or up to three of these between two words. Patterns
+number in several groups, or up to three of these between two words. Patterns that mostly
+surround something else, such as "of the", are counted but not followed. The other patterns
 and identifiers score each other over a few iterations: a pattern is as trustworthy as
 the identifiers it surrounds, an unseen identifier as trustworthy as its best pattern.
 Patterns that end up with a high score then point out further identifiers.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +29,10 @@ ITERATIONS = 3
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
 MOST_PARTS = 3
+#: A pattern is followed if seeds fill at least one in this many of its places.
+PLACES_PER_SEED = 4
+#: Size of the bit set that tells tasks which patterns matter: 8 MB, whatever the size of the corpus.
+PATTERN_BITS = 1 << 26
 
 
 def _digits(text: str) -> str:
@@ -39,20 +45,36 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
-#: Kinds in the order in which they are listed: expression, and which matches count.
-FORMATS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda m: True),
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_MAIL_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+
+
+def find_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, found from its @ so that long words take linear time."""
+    begin, at = 0, text.find("@")
+    while at >= 0:
+        start = begin + len(text[begin:at].rstrip(_MAILBOX))
+        host = _MAIL_HOST.match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+        begin = host.end() if host else at + 1
+        at = text.find("@", begin)
+
+
+#: The kinds besides e-mail, in the order in which they are listed: expression, and which matches count.
+#: No expression tries a run of digits again from its middle.
+NUMBERS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     "ip": (
-        re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+        re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
         lambda m: all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m.split("."))),
     ),
     "card": (
-        re.compile(r"[0-9]([\x20-]?[0-9])+"),
+        re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
         lambda m: 16 <= len(d := _digits(m)) <= 19 and passes_luhn(d),
     ),
     "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda m: 8 <= len(_digits(m)) <= 15),
 }
-KINDS = (*FORMATS, "context")
+FORMATS = ("email", *NUMBERS)
 
 _NORMAL = textarrays.LOWER.copy()
 _NORMAL[48:58] = 48
@@ -70,10 +92,8 @@ _OPENING, _CLOSING = _bytes(b"\"'<["), _bytes(b"\"'>],.;:!?")
 
 def find_formats(text: str) -> list[tuple[str, int, int]]:
     """Matches of the fixed formats as kind, start and end, by kind and then start."""
-    found = []
-    for kind, (pattern, accepts) in FORMATS.items():
-        if kind == "email" and "@" not in text:
-            continue
+    found = [("email", start, end) for start, end in find_emails(text)]
+    for kind, (pattern, accepts) in NUMBERS.items():
         found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if accepts(m[0])]
     return found
 
@@ -135,11 +155,54 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _scan_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pattern and instance of every seed; texts without seeds are left out early."""
     for batch in batches:
-        for _, _, slots, _ in _read(batch):
+        seeded = pa.array([bool(find_formats(text.as_py() or "")) for text in batch.column("text")], pa.bool_())
+        for _, _, slots, _ in _read(batch.filter(seeded)):
             yield pa.RecordBatch.from_pydict({c: slots[c][slots["seed"]] for c in ("pattern", "instance")})
 
 
+def _bit_set(patterns: DataFrame) -> np.ndarray:
+    """A bit for every value that the low bits of ``patterns`` take, built in blocks by Spark."""
+    bit = F.col("pattern").bitwiseAND(F.lit(PATTERN_BITS - 1))
+    block = patterns.select(F.shiftright(bit, 15).alias("block"), bit.bitwiseAND(F.lit(32767)).alias("bit"))
+    bits = np.zeros((PATTERN_BITS >> 15, 4096), dtype=np.uint8)
+    for row in block.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        bits[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.ravel()
+
+
+def _among(patterns: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which patterns have their bit set: all that were put in, and a few others by chance."""
+    bit = patterns & (PATTERN_BITS - 1)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def _count_places(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often the patterns in ``bits`` occur, with seeds or anything else in them."""
+    for batch in batches:
+        for part in textarrays.slices(batch.column("text")):
+            patterns = _slots(part, np.zeros((0, 2), dtype=np.int64))["pattern"]
+            found, places = np.unique(patterns[_among(patterns, bits)], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pattern": found, "places": places})
+
+
+def followed_patterns(docs: DataFrame) -> DataFrame:
+    """The patterns worth following, as ``pattern``.
+
+    They surround at least ``LEAST_SEEDS`` different seeds, and seeds fill at least one in
+    ``PLACES_PER_SEED`` of their places, so the places to look at grow with the seeds only.
+    """
+    seeds = docs.mapInArrow(_scan_seeds, "pattern long, instance long").groupBy("pattern", "instance").count()
+    known = seeds.groupBy("pattern").agg(F.count("*").alias("seeds"), F.sum("count").alias("seed_places"))
+    known = stored(known.where(F.col("seeds") >= LEAST_SEEDS), "seed-patterns")
+    bits = docs.sparkSession.sparkContext.broadcast(_bit_set(known))
+    places = docs.mapInArrow(lambda batches: _count_places(batches, bits.value), "pattern long, places long")
+    places = places.groupBy("pattern").agg(F.sum("places").alias("places"))
+    common = F.col("places") > PLACES_PER_SEED * F.col("seed_places")
+    return stored(known.join(places, "pattern").where(~common).select("pattern"), "followed-patterns")
+
+
 _MENTION = pa.struct(
     [("start", pa.int64()), ("end", pa.int64()), ("seed", pa.bool_()), ("instance", pa.int64()), ("pattern", pa.int64())]
 )
@@ -154,12 +217,12 @@ _SCAN_SCHEMA = (
 )
 
 
-def _scan(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Matches of the formats, and what stands in the patterns ``known``."""
+def _scan(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Matches of the formats, and what stands in the patterns in ``bits``."""
     number = TaskContext.get().partitionId() << 33
     for batch in batches:
         for part, formats, slots, until in _read(batch):
-            chosen = np.flatnonzero(np.isin(slots["pattern"], known))
+            chosen = np.flatnonzero(_among(slots["pattern"], bits))
             chosen = chosen[np.argsort(slots["text"][chosen], kind="stable")]
             text, origin = slots["text"][chosen], until[part.offsets[slots["text"][chosen]]]
             values = {
@@ -205,15 +268,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``kind:start:end`` (characters, end exclusive), by kind and then start: e-mail and IP
     addresses, card and phone numbers, then the identifiers that trusted contexts point out,
     of kind ``context``. The counts and ``base_sha256``, the digest of their part of that
-    list, cover the four fixed formats. Repeated rows give repeated results.
+    list, cover the four fixed formats. Repeated rows give repeated results, and an empty
+    table an empty result.
     """
-    seeds = docs.select("text").mapInArrow(_scan_seeds, "pattern long, instance long").distinct()
-    known = seeds.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS).select("pattern").toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(known.column("pattern").to_numpy())
-    scanned = docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, known.value), _SCAN_SCHEMA)
+    followed = followed_patterns(docs.select("text"))
+    bits = docs.sparkSession.sparkContext.broadcast(_bit_set(followed))
+    scanned = docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, bits.value), _SCAN_SCHEMA)
     scanned = stored(scanned, "personal-data")
     places = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    trusted = trusted_patterns(places.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
+    links = places.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    trusted = trusted_patterns(links.join(followed, "pattern", "left_semi"))
     new = places.where("not seed").join(trusted, "pattern", "left_semi").select("row", "start", "end").distinct()
     # Of places within each other, the longest one counts.
     earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)

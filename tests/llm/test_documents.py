@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from riskloom.llm.decontamination import find_contamination, without_contaminati
 from riskloom.llm.line_duplicates import deduplicate_lines
 from riskloom.llm.mixing import mix, mixture
 from riskloom.llm.near_duplicates import near_duplicates, without_near_duplicates
-from riskloom.llm.personal_data import find_personal_data, passes_luhn
+from riskloom.llm.personal_data import find_formats, find_personal_data, followed_patterns, passes_luhn
 from riskloom.llm.quality import apply_quality_rules
 from riskloom.llm.secrets import scan_secrets
 from riskloom.llm.trigrams import trigram_query, trigrams_of
@@ -69,6 +70,48 @@ def test_personal_data_and_contexts(documents):
     assert found[3]["n_phone"] == 1
 
 
+#: The fixed formats as plain expressions, to compare with the ones that read long runs in linear time.
+PLAIN_FORMATS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def counts_as(kind, found):
+    digits = re.sub("[^0-9]", "", found)
+    if kind == "ip":
+        return all(int(part) <= 255 for part in found.split("."))
+    if kind == "card":
+        return 16 <= len(digits) <= 19 and passes_luhn(digits)
+    return kind == "email" or 8 <= len(digits) <= 15
+
+
+def test_formats_agree_with_plain_expressions():
+    rng = random.Random(4)
+    for characters in ("a1.@_ ", "12. ", "0123456789 -", "+1 ()-.a", "a@.é-"):
+        for _ in range(3000):
+            text = "".join(rng.choices(characters, k=rng.randint(0, 40)))
+            want = [(k, m.start(), m.end()) for k, p in PLAIN_FORMATS.items() for m in re.finditer(p, text) if counts_as(k, m[0])]
+            assert find_formats(text) == want, text
+
+
+def test_formats_read_long_runs_in_linear_time():
+    start = time.process_time()
+    for text in ("1" * 1_000_000, "a" * 1_000_000, "a@" * 300_000, "1.1" * 300_000, "a" * 1_000_000 + "@b", "+1 (" * 200_000):
+        find_formats(text)
+    assert time.process_time() - start < 30
+
+
+def test_common_contexts_are_not_followed(documents):
+    # Made-up numbers: "of ... the" surrounds a few of them, and very many other words.
+    rows = [(i, f"é{i} because of +1 555 010 {1000 + i} the end", "a") for i in range(10)]
+    rows += [(100 + i, f"é{i} because of w{i}x the end", "a") for i in range(200)]
+    assert followed_patterns(documents(rows)).count() == 0
+    assert followed_patterns(documents(rows[:30])).count() > 0
+
+
 def test_trusted_contexts_point_out_identifiers_of_any_form(documents):
     # Made-up contacts and codes.
     rows = [(i, f"é{i} please call us +1 555 010 {1000 + i} today", "a") for i in range(40)]
