@@ -8,7 +8,6 @@ language, and scoring a text means averaging rows of it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +30,6 @@ LEAST_PRECISION = 0.99
 _FOLDED = textarrays.LOWER.copy()
 _FOLDED[textarrays.SPACE] = 0x20
 _FOLDED[48:58] = 48
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def subwords(part: textarrays.TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +148,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = batch.column("text").fill_null("")
             for part in textarrays.slices(texts):
                 chances = model.probabilities(part)
-                lettered = np.array([bool(_LETTER.search(t)) for t in texts.slice(part.first, len(part)).to_pylist()])
+                lettered = np.array([any(map(str.isalpha, t)) for t in texts.slice(part.first, len(part)).to_pylist()])
                 best = np.array(model.languages, dtype=object)[chances.argmax(axis=1)]
                 score = np.where(lettered, chances.max(axis=1), 0.0)
                 yield pa.RecordBatch.from_arrays(

@@ -47,7 +47,7 @@ def corpus(spark):
         if toxic:
             words[rng.randrange(len(words))] = INSULTS[lang] + rng.choice(["", "a", "op", "."])
         rows.append((i, " ".join(words), lang, int(toxic)))
-    rows += [(None, "1234 !?", None, None), (5000, None, "aa", 0), (5001, "", None, 1)]
+    rows += [(None, "1234 !?", None, None), (5002, "½ ② 7", None, None), (5000, None, "aa", 0), (5001, "", None, 1)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
 
 
@@ -56,7 +56,7 @@ def test_language_identification(corpus):
     got = {r["doc_id"]: r for r in language_id.identify_languages(corpus, model).collect()}
     held = [r for r in corpus.where("doc_id % 4 = 0 and doc_id < 900").collect()]
     assert np.mean([got[r["doc_id"]]["lang_pred"] == r["lang"] for r in held]) > 0.97
-    assert all(got[i]["lang_pred"] == "und" for i in (None, 5000, 5001))
+    assert all(got[i]["lang_pred"] == "und" for i in (None, 5000, 5001, 5002))
 
 
 def test_toxicity(corpus):
