@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.tables import read_corpus_table, row_key, sized, stored
+from riskloom.llm.tables import plainly_named, read_corpus_table, row_key, sized, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -94,6 +94,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with the columns of ``docs``."""
+    """The documents that hold no benchmark item, with the columns of ``docs``, whatever their names."""
     found = stored(find_contamination(docs, items).select("row_key").distinct(), "contaminated")
-    return docs.withColumn("_key", row_key()).join(sized(found), F.col("_key") == F.col("row_key"), "left_anti").select(*docs.columns)
+    named = plainly_named(docs, "doc_id", "text")
+    return named.withColumn("row_key", row_key()).join(sized(found), "row_key", "left_anti").select(*named.columns).toDF(*docs.columns)

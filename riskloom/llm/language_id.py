@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import textarrays
-from riskloom.llm.samples import fold, labelled_sample
+from riskloom.llm.samples import fitted, fold, labelled_sample
 from riskloom.llm.tables import read_corpus_table
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-TRAINING_ROWS = 8_000
-TRAINING_CHARACTERS = 400
+TRAINING_ROWS = 1_600
+TRAINING_BYTES = 6_000_000
 EPOCHS = 5
 LEAST_PRECISION = 0.99
 
@@ -130,8 +130,11 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 3) -> LanguageModel:
 
 
 def train_on(docs: DataFrame, label: str = "lang") -> LanguageModel:
-    """A model from a bounded sample: ``TRAINING_ROWS`` texts, ``TRAINING_CHARACTERS`` of each."""
-    return train(*labelled_sample(docs, label, TRAINING_ROWS, TRAINING_CHARACTERS))
+    """A model from a bounded sample: about ``TRAINING_ROWS`` whole texts, ``TRAINING_BYTES`` in all at most.
+
+    An empty table gives a model that knows no language.
+    """
+    return fitted(labelled_sample(docs, label, TRAINING_ROWS), TRAINING_BYTES, train)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

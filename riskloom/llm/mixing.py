@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.tables import read_corpus_table
+from riskloom.llm.tables import plainly_named, read_corpus_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 CELLS = 1024
@@ -113,12 +113,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus itself, with the columns of ``docs``: one row per repetition of a document.
+    """The mixed corpus itself, with the columns of ``docs``, whatever their names: one row per repetition of a document.
 
     Documents stay whole: the one in which a source's partial pass ends comes along if at
     least half of it is taken. Documents without words have nothing to take and drop out.
     """
     times = F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int")
-    mixed = mix(docs, **options).withColumn("_times", F.coalesce(times, F.lit(0)))
+    named = plainly_named(docs, "doc_id", "text", "source")
+    mixed = mix(named, **options).withColumn("_times", F.coalesce(times, F.lit(0)))
     copies = F.explode(F.when(F.col("_times") > 0, F.sequence(F.lit(1), F.col("_times"))).otherwise(F.array()))
-    return mixed.withColumn("_copy", copies).select(*docs.columns)
+    return mixed.withColumn("_copy", copies).select(*named.columns).toDF(*docs.columns)

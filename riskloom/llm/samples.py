@@ -1,27 +1,32 @@
-"""Bounded samples of labelled documents for training classifiers."""
+"""Bounded samples of labelled documents, and training on them inside a task."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
 
 def fold(column: str, folds: int) -> F.Column:
     """A row's fold: CRC-32 of the column as text, modulo ``folds``; null counts as empty text."""
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
-def labelled_sample(
-    docs: DataFrame, label: str, rows: int, characters: int, seed: int = 5
-) -> tuple[pa.Array, np.ndarray]:
-    """About ``rows`` texts with their labels, as evenly over the labels as they allow.
+def labelled_sample(docs: DataFrame, label: str, rows: int, seed: int = 5) -> DataFrame:
+    """About ``rows`` whole texts with their labels, as evenly over the labels as they allow.
 
     Takes the rows of every label whose seeded hash of ``doc_id`` lies in the lowest part of
-    the range that holds the wanted number, and up to ``characters`` characters of each text.
-    Never more than ``2 * rows`` texts reach the driver. Rows without a ``doc_id``, text or label
-    are left out. The order is reproducible.
+    the range that holds the wanted number, never more than ``2 * rows`` altogether. Rows without a
+    ``doc_id``, text or label are left out. Returns ``text, label, order``; sorted by ``order`` and
+    ``text``, the sample is reproducible.
     """
     known = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     counts = known.groupBy(F.col(label).alias("label")).count().collect()
@@ -31,11 +36,36 @@ def labelled_sample(
         share = min(1.0, rows / len(counts) / count)
         highest = min(2**63 - 1, int(2**64 * share) - 2**63)
         chosen = chosen | ((F.col(label) == F.lit(value)) & (order <= F.lit(highest)))
-    found = (
-        known.where(chosen)
-        .select(F.substring("text", 1, characters).alias("text"), F.col(label).alias("label"), order.alias("order"))
-        .limit(2 * rows)
-        .toArrow()
-    )
-    found = found.sort_by([("order", "ascending"), ("text", "ascending")])
-    return found.column("text").combine_chunks(), np.array(found.column("label").to_pylist())
+    return known.where(chosen).select("text", F.col(label).alias("label"), order.alias("order")).limit(2 * rows)
+
+
+def whole_texts(batches: Iterator[pa.RecordBatch], size: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels of ``batches`` up to ``size`` bytes in all; a text that no longer fits is left out whole."""
+    texts, labels = [pa.array([], pa.large_string())], []
+    for batch in batches:
+        column = batch.column("text").cast(pa.large_string())
+        fits = np.zeros(len(column), dtype=bool)
+        for i, length in enumerate(pc.binary_length(column).to_pylist()):
+            if length <= size:
+                fits[i] = True
+                size -= length
+        texts.append(column.filter(pa.array(fits)))
+        labels += batch.column("label").filter(pa.array(fits)).to_pylist()
+    return pa.concat_arrays(texts), np.array(labels)
+
+
+def fitted(sample: DataFrame, size: int, fit: Callable[[pa.Array, np.ndarray], Model]) -> Model:
+    """What ``fit`` makes of a sample's texts and labels, ``size`` bytes of text at most.
+
+    The training runs in one task, so only the finished model reaches the driver, and a lost
+    executor means that the task runs again elsewhere.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.dumps(fit(*whole_texts(batches, size)))
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
+
+    ordered = sample.repartition(1).sortWithinPartitions("order", "text")
+    found = ordered.mapInArrow(run, "model binary").collect()
+    # Spark runs no task for a sample that it knows to be empty.
+    return pickle.loads(found[0]["model"]) if found else fit(*whole_texts(iter(()), size))

@@ -40,3 +40,11 @@ def sized(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
 def row_key() -> F.Column:
     """A key that names a document by its id and text, so null and repeated ids do no harm."""
     return F.xxhash64("doc_id", "text")
+
+
+def plainly_named(df: DataFrame, *needed: str) -> DataFrame:
+    """``df`` with all columns but the ``needed`` ones named by their place.
+
+    Columns that are then added clash with none of them; ``toDF(*df.columns)`` gives the names back.
+    """
+    return df.toDF(*[c if c.lower() in needed else f"_column{i}" for i, c in enumerate(df.columns)])

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.llm import toxicity
 from riskloom.llm.decontamination import find_contamination, without_contamination
 from riskloom.llm.line_duplicates import deduplicate_lines
 from riskloom.llm.mixing import mix, mixture
@@ -214,6 +216,17 @@ def test_mixture_meets_targets(documents):
     assert mixture(docs).columns == docs.columns
 
 
+def test_filters_keep_columns_of_any_name(spark, documents):
+    names = ["size", "source_size", "target", "taken", "row_key", "_key", "_toxicity", "_times", "_copy"]
+    docs = documents([(i, f"text number {i}", "a") for i in range(20)])
+    docs = docs.select("*", *[F.col("doc_id").alias(n) for n in names])
+    benchmark = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
+    model = toxicity.train_on(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
+    want = sorted(docs.collect(), key=lambda r: r["doc_id"])
+    for result in (mixture(docs), without_contamination(docs, benchmark), toxicity.without_toxic(docs, model), without_near_duplicates(docs)):
+        assert result.columns == docs.columns and sorted(result.collect(), key=lambda r: r["doc_id"]) == want
+
+
 def test_similar_lines_stay_once(documents):
     rng = random.Random(6)
     long = sentence(rng, 80)

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import language_id, toxicity
+from riskloom.llm.samples import fitted, labelled_sample
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.sources.store import new_folder
 
@@ -66,3 +67,22 @@ def test_toxicity(corpus):
     left = {r["doc_id"] for r in kept.collect()}
     held = corpus.where("doc_id % 4 = 0 and doc_id < 900").collect()
     assert np.mean([(r["doc_id"] not in left) == bool(r["toxic"]) for r in held]) > 0.95
+
+
+def test_training_keeps_texts_whole(spark):
+    rows = [(i, "x" * (1000 if i == 3 else 10), i % 2) for i in range(10)]
+    sample = labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, label int"), "label", 100)
+    lengths = fitted(sample, 500, lambda texts, labels: (sorted(map(len, texts.to_pylist())), labels.sum()))
+    assert lengths == ([10] * 9, 4)
+    assert fitted(sample, 25, lambda texts, labels: len(texts)) == 2
+    assert fitted(sample.limit(0), 25, lambda texts, labels: len(texts)) == 0
+
+
+def test_models_of_empty_tables(corpus):
+    nothing = corpus.limit(0)
+    model = toxicity.train_on(nothing, nothing.select("doc_id", "toxic"))
+    assert toxicity.without_toxic(nothing, model).collect() == []
+    assert toxicity.without_toxic(corpus, model).count() == corpus.count()
+    known = language_id.train_on(nothing)
+    assert {r["lang_pred"] for r in language_id.identify_languages(corpus, known).collect()} == {"und"}
+    assert language_id.identify_languages(nothing, known).collect() == []
