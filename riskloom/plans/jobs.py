@@ -382,7 +382,7 @@ def daily_user_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("user_id", "event_date", "devices", "locations", "login_hours", "events", "failures")
 
 
-def fact_layout_write(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+def fact_layout_write(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Store the distinct fact bucketed by user and sorted by (user, time) within buckets."""
     return write_fact_layout(spark, _wh(spark, folder).login_events, new_folder(spark, "fact-layout"), buckets)
 

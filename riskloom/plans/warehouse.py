@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
@@ -10,12 +11,17 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SCALE, ScaleConfig
 from riskloom.operators.enrich import distinct_events
+from riskloom.operators.history import assign_chunks, plan_chunks
 from riskloom.operators.quality import constraint_audit, row_counts
 from riskloom.schemas import WAREHOUSE_TABLES, stored_schema
 from riskloom.sources.deliveries import read_delivery
 from riskloom.sources.store import current_version, publish, read_published
 from riskloom.sources.tables import Warehouse
 
+LEAST_BUCKETS = 8
+#: Spark refuses tables of more than 100,000 buckets.
+MOST_BUCKETS = 1 << 16
+
 
 def refresh(spark: SparkSession, wh: Warehouse, root: str, scale: ScaleConfig = DEFAULT_SCALE) -> DataFrame:
     """Validate the warehouse and publish all five tables as one new version, or none.
@@ -59,20 +65,46 @@ def refresh_from_csv(
     )
 
 
-def write_fact_layout(spark: SparkSession, fact: DataFrame, path: str, buckets: int = 16) -> DataFrame:
-    """Store the distinct fact bucketed by ``user_id``, sorted by user and time in each bucket.
+def bucket_count(rows: int, scale: ScaleConfig) -> int:
+    """A power of two that gives buckets of about ``rows_per_partition`` rows.
+
+    Tables whose bucket counts divide each other can still be joined by user without a shuffle.
+    """
+    wanted = max(LEAST_BUCKETS, rows / max(scale.rows_per_partition, 1))
+    return min(MOST_BUCKETS, 1 << math.ceil(math.log2(wanted)))
+
+
+def write_fact_layout(
+    spark: SparkSession, fact: DataFrame, path: str, buckets: int | None = None, scale: ScaleConfig = DEFAULT_SCALE
+) -> DataFrame:
+    """Store the distinct fact bucketed by ``user_id``, sorted by user and time in each file.
+
+    The number of buckets follows from the number of rows unless it is given. A bucket is one
+    file, written by one task, but for accounts with more than ``scale.chunk_rows`` events: their
+    history is cut into stretches of about that many, written by tasks of their own, so a
+    busy account neither holds up the load nor makes one huge file. Events without a user
+    are treated as one account.
 
     Reading the table back gives a scan already hash-partitioned by user, so
     scoring it with ``with_history(..., prepartitioned=True)`` needs no shuffle
     when no account has to be split.
     """
+    buckets = buckets or bucket_count(fact.count(), scale)
+    # Events without a user share a key with account 0 here; that only decides who writes them.
+    owner = F.coalesce("user_id", F.lit(0)).alias("user_id")
+    cuts, _ = plan_chunks(fact.select(owner, "event_timestamp", "event_id"), scale)
+    rows = distinct_events(fact).select(F.struct(*fact.columns).alias("event"), owner, "event_timestamp", "event_id")
+    rows = assign_chunks(rows, cuts).withColumn("bucket", F.pmod(F.hash("event.user_id"), F.lit(buckets)))
+    stretches = 0 if cuts is None else cuts.agg(F.sum(F.size("cuts"))).first()[0] or 0
     name = f"login_events_by_user_{uuid.uuid4().hex[:12]}"
     (
-        distinct_events(fact)
-        .repartition(buckets, "user_id")  # Rows of a bucket meet in one task, so each bucket is one sorted file.
+        rows.repartition(buckets + stretches, "bucket", "chunk")
+        .select("event.*")
         .write.format("parquet")
         .bucketBy(buckets, "user_id")
         .sortBy("user_id", "event_timestamp")
+        # Stretches of one account that meet in a task still get files of their own.
+        .option("maxRecordsPerFile", 2 * max(scale.chunk_rows, scale.rows_per_partition))
         .option("path", path)
         .saveAsTable(name)
     )

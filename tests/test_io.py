@@ -1,13 +1,14 @@
 """Sources, sinks, stored tables and data-quality checks."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.config import ScaleConfig
 from riskloom.operators.quality import check_bounds, check_foreign_keys, check_not_null, check_primary_keys, check_unique
-from riskloom.plans.warehouse import refresh
+from riskloom.plans.warehouse import bucket_count, refresh, write_fact_layout
 from riskloom.schemas import APP_USERS, APPLICATIONS, GEO_LOCATIONS, LOGIN_EVENTS, USER_DEVICES
 from riskloom.sources import interchange
 from riskloom.sources.store import current_version, new_folder, publish, read_published
@@ -132,7 +133,6 @@ def test_refresh_publishes_all_tables_or_none(spark):
 
 
 def test_fact_layout_sorts_every_bucket_as_a_whole(spark, small_dir):
-    from riskloom.plans.warehouse import write_fact_layout
     from riskloom.sources.tables import load_warehouse
 
     table = write_fact_layout(spark, load_warehouse(spark, small_dir).login_events, new_folder(spark, "layout"), 4)
@@ -143,6 +143,30 @@ def test_fact_layout_sorts_every_bucket_as_a_whole(spark, small_dir):
     assert all(found == sorted(found) for found in files.values())
 
 
+@pytest.mark.parametrize("busy", [7, None])
+def test_fact_layout_spreads_a_busy_account_over_files(spark, busy):
+    """One account, or no account, holds most events, nearly all within one minute."""
+    start = datetime(2026, 1, 1)
+    data = [(i, busy if i % 10 else i, start + timedelta(seconds=i % 50)) for i in range(1, 5_001)]
+    fact = spark.createDataFrame(data + data[:100], "event_id bigint, user_id bigint, event_timestamp timestamp_ntz")
+    scale = ScaleConfig(chunk_rows=400, rows_per_partition=400)
+    table = write_fact_layout(spark, fact, new_folder(spark, "layout"), scale=scale)
+    assert table.columns == fact.columns
+    files = {}
+    for r in table.select("*", F.input_file_name().alias("f")).collect():
+        files.setdefault(r["f"], []).append((r["event_id"], r["user_id"], r["event_timestamp"]))
+    assert sorted(r[0] for rows in files.values() for r in rows) == list(range(1, 5_001))
+    assert {r for rows in files.values() for r in rows} == set(data)
+    order = [[(u is not None, u or 0, t) for _, u, t in rows] for rows in files.values()]
+    assert all(keys == sorted(keys) for keys in order)
+    assert max(map(len, files.values())) <= 800 and sum(any(r[1] == busy for r in rows) for rows in files.values()) >= 6
+
+
+def test_bucket_count_follows_the_rows():
+    scale = ScaleConfig(rows_per_partition=1_000)
+    assert [bucket_count(n, scale) for n in (0, 8_000, 8_001, 10**12)] == [8, 8, 16, 1 << 16]
+
+
 def test_audit_scans_the_fact_once_for_row_checks_and_once_for_keys(spark, small_dir):
     from riskloom.operators.quality import constraint_audit
     from riskloom.sources.tables import load_warehouse
