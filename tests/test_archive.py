@@ -3,8 +3,9 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.config import ScaleConfig
+from riskloom.config import DEFAULT_SCALE, ScaleConfig
 from riskloom.operators.history import assign_chunks, plan_chunks
 from riskloom.plans.archive import SUMMARY, archived_until, extend_archive, score_live
 from riskloom.plans.scoring import risk_scores
@@ -49,3 +50,16 @@ def test_a_burst_splits_evenly(spark):
     assert len({r["chunk"] for r in chunks}) >= 20 and max(sizes) <= 400
     assert [r["chunk"] for r in chunks] == sorted(r["chunk"] for r in chunks)
     assert {r["chunk"] for r in assign_chunks(events, cuts).where("user_id is null or user_id = 2").collect()} == {0}
+
+
+def test_no_task_gets_millions_of_events(spark):
+    """Half of the events belong to one account."""
+    events = spark.range(2_500_000).select(
+        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5_000).alias("user_id"),
+        F.timestamp_seconds(F.col("id") + 1_767_225_600).cast("timestamp_ntz").alias("event_timestamp"),
+        F.col("id").alias("event_id"),
+    )
+    cuts, parts = plan_chunks(events, DEFAULT_SCALE)
+    placed = assign_chunks(events, cuts).repartition(parts, "user_id", "chunk")
+    sizes = placed.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 2_500_000 and sizes[1] <= 800_000
