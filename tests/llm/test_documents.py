@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import toxicity
 from riskloom.llm.decontamination import find_contamination, without_contamination
-from riskloom.llm.line_duplicates import deduplicate_lines
+from riskloom.llm.line_duplicates import PERCENT, deduplicate_lines, shared_groups
 from riskloom.llm.mixing import mix, mixture
 from riskloom.llm.near_duplicates import near_duplicates, without_near_duplicates
 from riskloom.llm.personal_data import find_formats, find_personal_data, followed_patterns, passes_luhn
 from riskloom.llm.quality import apply_quality_rules
 from riskloom.llm.secrets import scan_secrets
+from riskloom.llm.tables import row_key
 from riskloom.llm.trigrams import trigram_query, trigrams_of
 
 from .conftest import sentence
@@ -237,6 +238,18 @@ def test_similar_lines_stay_once(documents):
     assert got[2]["text"] == "" and got[2]["n_removed"] == 2 and got[3]["n_removed"] == 0
 
 
+def test_lines_that_merely_share_a_phrase_are_parted_early(documents):
+    rng = random.Random(12)
+    phrase, line = sentence(rng, 5), sentence(rng, 30)
+    near = line.split()
+    near[20] = "other"
+    texts = [f"{sentence(rng, 12)} {phrase} {sentence(rng, 13)}" for _ in range(20)] + [line, " ".join(near)]
+    docs = documents([(i, text, "a") for i, text in enumerate(texts)]).withColumn("row_key", row_key())
+    groups = shared_groups(docs, 3, PERCENT)
+    assert groups.select("id").distinct().count() == 2
+    assert groups._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_equal_lines_of_few_words_stay_once(documents):
     rows = [(1, "All rights reserved.\n\nno no no no no no", "a"), (2, "\tall  rights RESERVED. \n\n \nAll rights waived.", "a"), (3, "x\nNo no no no no no\nx", "b")]
     got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows)).collect()}
