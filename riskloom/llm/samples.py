@@ -1,19 +1,24 @@
-"""Bounded samples of labelled documents, and training on them inside a task."""
+"""Training inside tasks: on a bounded sample in one task, or on all rows in many."""
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Model = TypeVar("Model")
 
+#: Numbers of a model that travel in one row.
+PIECE = 1 << 14
+
 
 def fold(column: str, folds: int) -> F.Column:
     """A row's fold: CRC-32 of the column as text, modulo ``folds``; null counts as empty text."""
@@ -69,3 +74,34 @@ def fitted(sample: DataFrame, size: int, fit: Callable[[pa.Array, np.ndarray], M
     found = ordered.mapInArrow(run, "model binary").collect()
     # Spark runs no task for a sample that it knows to be empty.
     return pickle.loads(found[0]["model"]) if found else fit(*whole_texts(iter(()), size))
+
+
+def averaged(data: DataFrame, start: np.ndarray, learn: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The numbers of a model, ``start``, after every partition of ``data`` has trained it once.
+
+    ``learn`` turns a partition's batches into new numbers. Each number moves by its mean change over
+    the partitions that changed it, so a word that only one of them holds is learned in full.
+    """
+    def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moved = learn(batches) - start
+        task = TaskContext.get().partitionId()
+        for i in range(0, len(moved), PIECE):
+            columns = [pa.array([i], pa.int32()), pa.array([task], pa.int32()), pa.array([moved[i : i + PIECE].tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["first", "task", "change"])
+
+    def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((first.as_py(), own.as_py()) for b in batches for first, own in zip(b.column("first"), b.column("change")))
+        for first, group in groupby(rows, lambda row: row[0]):
+            total = times = 0
+            for _, own in group:
+                own = np.frombuffer(own, np.float32)
+                total, times = total + own.astype(np.float64), times + (own != 0)
+            moved = (total / np.maximum(times, 1)).astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([first], pa.int32()), pa.array([moved], pa.binary())], names=["first", "change"])
+
+    changes = data.mapInArrow(change, "first int, task int, change binary").repartition("first")
+    out = start.copy()
+    for row in changes.sortWithinPartitions("first", "task").select("first", "change").mapInArrow(mean, "first int, change binary").collect():
+        own = np.frombuffer(row["change"], np.float32)
+        out[row["first"] : row["first"] + len(own)] += own
+    return out

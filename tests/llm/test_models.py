@@ -5,11 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import language_id, toxicity
 from riskloom.llm.samples import fitted, labelled_sample
+from riskloom.llm.textarrays import slices
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.sources.store import new_folder
 
@@ -69,6 +71,20 @@ def test_toxicity(corpus):
     assert np.mean([(r["doc_id"] not in left) == bool(r["toxic"]) for r in held]) > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made-up insults that only a few of many thousand labelled texts hold are known afterwards."""
+    rng = random.Random(3)
+    word = lambda letters: "".join(rng.choices(letters, k=7))
+    insults, calm = [word("abcdefg") for _ in range(2_000)], [word("mnopqrs") for _ in range(500)]
+    texts = [(" ".join([*rng.choices(calm, k=4), *own]), len(own)) for insult in insults for own in ([insult], []) for _ in range(4)]
+    docs = spark.createDataFrame([(i, t, "aa", n) for i, (t, n) in enumerate(texts)], "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train_on(docs, docs.select("doc_id", "toxic"))
+    used = np.abs(model.embedding - toxicity.untrained(9).embedding).max(axis=1) > 0
+    (part,) = slices(pa.array(insults))
+    features, _ = toxicity.word_features(part)
+    assert used[features[:, -1]].mean() > 0.99
+
+
 def test_training_keeps_texts_whole(spark):
     rows = [(i, "x" * (1000 if i == 3 else 10), i % 2) for i in range(10)]
     sample = labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, label int"), "label", 100)
