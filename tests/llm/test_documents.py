@@ -7,12 +7,13 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import toxicity
+from riskloom.llm import textarrays, toxicity
 from riskloom.llm.decontamination import find_contamination, without_contamination
-from riskloom.llm.line_duplicates import PERCENT, deduplicate_lines, shared_groups
+from riskloom.llm.line_duplicates import PERCENT, Lines, _sketches, deduplicate_lines, shared_groups
 from riskloom.llm.mixing import mix, mixture
 from riskloom.llm.near_duplicates import near_duplicates, without_near_duplicates
 from riskloom.llm.personal_data import find_formats, find_personal_data, followed_patterns, passes_luhn
@@ -250,6 +251,24 @@ def test_lines_that_merely_share_a_phrase_are_parted_early(documents):
     assert groups._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_similar_lines_meet_under_few_word_groups():
+    """Lines of 5 to 27 words with up to 20 % of them changed, left out or added."""
+    rng = random.Random(13)
+    lines = []
+    for size in [*range(5, 28)] * 40:
+        line = [f"w{rng.randrange(10**9)}" for _ in range(size)]
+        copy = list(line)
+        for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+            copy[at : at + 1] = rng.choice([["edited"], [], [copy[at], "added"]])
+        lines += [line, copy] if len(copy) >= 5 else []
+    (part,) = textarrays.slices(pa.array([" ".join(x) for x in lines]))
+    listed = [set() for _ in lines]
+    for line, group in zip(*_sketches(Lines.of(part), PERCENT)):
+        listed[line].add(int(group))
+    assert all(a & b for a, b in zip(listed[::2], listed[1::2]))
+    assert all(len(groups) <= 7 for line, groups in zip(lines, listed) if len(line) == 10)
+
+
 def test_equal_lines_of_few_words_stay_once(documents):
     rows = [(1, "All rights reserved.\n\nno no no no no no", "a"), (2, "\tall  rights RESERVED. \n\n \nAll rights waived.", "a"), (3, "x\nNo no no no no no\nx", "b")]
     got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows)).collect()}
